@@ -32,12 +32,14 @@ def distinct_rows(df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame
     return df.select(*keep, *fingerprint(df.columns)).distinct().drop("_fp_a", "_fp_b")
 
 
-def conform(df: DataFrame, schema: StructType, strict: bool = True) -> DataFrame:
+def conform(df: DataFrame, schema: StructType | str, strict: bool = True) -> DataFrame:
     """Select ``schema``'s columns in order: cast present ones, pad missing ones with typed nulls.
 
     Extra columns are dropped.  With ``strict`` a value that cannot be
     converted raises an error (ANSI cast) instead of silently becoming null.
     """
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
     present = set(df.columns)
     cols = []
     for field in schema.fields:
