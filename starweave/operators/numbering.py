@@ -6,8 +6,9 @@ Here numbering has two phases instead:
 1. give each row a bucket that is monotone in the wanted order, and count
    rows per bucket (partial aggregation, at most ``2**bits`` groups);
 2. turn the bucket counts into start offsets with a running sum over that
-   small table, broadcast it back (its size is bounded by the bucket count,
-   not by the data), and add a ``row_number`` within each bucket.
+   small table, join it back (Spark broadcasts it when its measured size is
+   under the broadcast threshold), and add a ``row_number`` within each
+   bucket.
 
 Because buckets are ranges of the sort order, the result equals a global
 ``row_number`` in that order, whatever the bucket count or partitioning.
@@ -58,7 +59,7 @@ def number_in_order(df: DataFrame, bucket: Column, order: Sequence[Column], out:
         pos = F.coalesce(pos, F.lit(0)) + F.lit(1)
     else:
         pos = F.row_number().over(in_bucket)
-    return (b.join(F.broadcast(offsets), "_nb_bucket")
+    return (b.join(offsets, "_nb_bucket")
             .withColumn(out, (_base_col(base) + F.col("_nb_off") + pos).cast("long"))
             .drop("_nb_bucket", "_nb_off"))
 
