@@ -18,13 +18,26 @@ from starweave.operators.keys import high_water
 from starweave.operators.numbering import number_by_hash
 
 
+def _renamed_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    names = [f"_mk_{i}" for i in range(len(keys))]
+    return df.select(*[F.col(k).alias(n) for k, n in zip(keys, names)]), names
+
+
+def _key_match(keys: Sequence[str], names: Sequence[str]) -> Column:
+    cond = None
+    for k, n in zip(keys, names):
+        c = F.col(k).eqNullSafe(F.col(n))
+        cond = c if cond is None else cond & c
+    return cond
+
+
 def reject_repeated_keys(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The batch unchanged, or a job failure if two batch rows share a key."""
-    counts = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("_mk_n"))
+    renamed, names = _renamed_keys(batch, keys)
+    counts = renamed.groupBy(*names).agg(F.count(F.lit(1)).alias("_mk_n"))
     bad = F.raise_error(F.lit("merge batch holds several rows for one key")).cast("boolean")
-    checked = batch.join(counts, [batch[k].eqNullSafe(counts[k]) for k in keys])
-    return checked.where(F.when(F.col("_mk_n") > 1, bad).otherwise(F.lit(True))).select(
-        *[batch[c] for c in batch.columns])
+    checked = batch.join(counts, _key_match(keys, names))
+    return checked.where(F.when(F.col("_mk_n") > 1, bad).otherwise(F.lit(True))).select(*batch.columns)
 
 
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -33,8 +46,8 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     Applying the same batch twice gives the same table.
     """
     checked = reject_repeated_keys(batch, keys)
-    batch_keys = checked.select(*keys).distinct()
-    kept = target.join(batch_keys, [target[k].eqNullSafe(batch_keys[k]) for k in keys], "left_anti")
+    batch_keys, names = _renamed_keys(checked, keys)
+    kept = target.join(batch_keys.distinct(), _key_match(keys, names), "left_anti")
     return kept.unionByName(checked.select(*target.columns))
 
 
