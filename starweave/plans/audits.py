@@ -393,6 +393,27 @@ def order_line_validation(spark: SparkSession, root: str) -> DataFrame:
     return bad.select("SalesOrderNumber", "SalesOrderLineNumber", "ProductKey", "ResellerKey",
                       "OrderDateKey", "reasons")
 
+def line_audit_counts(checked: DataFrame) -> DataFrame:
+    """One row: distinct lines checked, passed and quarantined."""
+    failed = F.size("reasons") > 0
+    return checked.agg(F.count(F.lit(1)).alias("checked"),
+                       F.count(F.when(~failed, 1)).alias("passed"),
+                       F.count(F.when(failed, 1)).alias("quarantined"))
+
+
+def order_line_audit_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct order lines checked, passed on and quarantined by the line validation."""
+    w = Warehouse(spark, root)
+    return line_audit_counts(line_checks(w.fact_reseller_sales, w.dim_product, w.dim_reseller, w.dim_date))
+
+
+ORDER_LINE_AUDIT_COUNTS_SQL = """
+WITH v AS (""" + ORDER_LINE_VALIDATION_SQL + """)
+SELECT (SELECT count(*) FROM (SELECT DISTINCT * FROM fact_reseller_sales)) AS checked,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM fact_reseller_sales)) - (SELECT count(*) FROM v) AS passed,
+       (SELECT count(*) FROM v) AS quarantined
+"""
+
 # ---------------------------------------------------------------- employee_hierarchy
 
 def employee_hierarchy(spark: SparkSession, root: str) -> DataFrame:
