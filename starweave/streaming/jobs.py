@@ -68,7 +68,8 @@ def survey_counts(spark: SparkSession, source: str, schema: StructType, checkpoi
               .groupBy("Date", "ProductCategoryKey").agg(F.count(F.lit(1)).alias("responses")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_partitioned(batch.withColumn("_day", F.col("Date")), target, ["_day", "ProductCategoryKey"])
+        write_partitioned(batch.withColumn("response_day", F.col("Date")), target,
+                          ["response_day", "ProductCategoryKey"])
 
     _run(counts, checkpoint, sink)
 
@@ -99,11 +100,11 @@ def order_upsert(spark: SparkSession, source: str, schema: StructType, target: s
     def sink(batch: DataFrame, batch_id: int) -> None:
         best = _best_per_key(batch, buckets)
         if has_data_files(spark, target):
-            touched = best.select("_bucket").distinct()
-            stored = spark.read.parquet(target).join(F.broadcast(touched), "_bucket")
-            best = stage(_best_per_key(stored.drop("_bucket").unionByName(best.drop("_bucket")), buckets),
+            touched = best.select("key_bucket").distinct()
+            stored = spark.read.parquet(target).join(F.broadcast(touched), "key_bucket")
+            best = stage(_best_per_key(stored.drop("key_bucket").unionByName(best.drop("key_bucket")), buckets),
                          "upsert")
-        write_partitioned(best, target, ["_bucket"])
+        write_partitioned(best, target, ["key_bucket"])
 
     q = (lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
          .trigger(availableNow=True).start())
@@ -114,7 +115,7 @@ def _best_per_key(rows: DataFrame, buckets: int) -> DataFrame:
     best = (rows.groupBy("order_number", "SalesOrderLineNumber")
             .agg(F.max(F.struct(*UPSERT_ORDER)).alias("_best")))
     return best.select("order_number", "SalesOrderLineNumber", *[F.col(f"_best.{c}").alias(c) for c in UPSERT_ORDER],
-                       F.pmod(F.xxhash64("order_number", "SalesOrderLineNumber"), F.lit(buckets)).alias("_bucket"))
+                       F.pmod(F.xxhash64("order_number", "SalesOrderLineNumber"), F.lit(buckets)).alias("key_bucket"))
 
 
 def read_upserted(spark: SparkSession, target: str) -> DataFrame:
