@@ -11,7 +11,7 @@ from starweave.functions.dates import calendar_row, date_key, day_names, decode_
 from starweave.functions.ids import format_prefixed, parse_prefixed_number
 from starweave.functions.money import DEFAULT_PROMOTION_RATES, DEFAULT_RATE, first_match_rate, price_line
 from starweave.operators.numbering import distinct_with_counts
-from starweave.operators.shape import conform
+from starweave.operators.shape import conform, override_by_key as override_rows
 from starweave.sources.warehouse import WAREHOUSE_TABLES, Warehouse
 
 # ---------------------------------------------------------------- split_ids / format_ids
@@ -282,3 +282,28 @@ ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows, "
     f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows"
     for t in WAREHOUSE_TABLES)
+
+
+# ---------------------------------------------------------------- override_by_key
+
+def reschedule_promotion(promotion: DataFrame, key: int = 18, run_date="2024-02-05", start_offset: int = 12,
+                         end_offset: int = 18) -> DataFrame:
+    """Move one promotion's validity to run_date + start_offset .. run_date + end_offset."""
+    day = F.to_date(F.lit(str(run_date)))
+    return override_rows(promotion, "PromotionKey", key, {"StartDate": F.date_add(day, start_offset),
+                                                          "EndDate": F.date_add(day, end_offset)})
+
+
+def override_by_key(spark: SparkSession, root: str, key: int = 18, run_date="2024-02-05") -> DataFrame:
+    """The promotion table with new start and end dates on the row with the given key."""
+    promo = Warehouse(spark, root).dim_promotion
+    return reschedule_promotion(promo, key, run_date).select(
+        "PromotionKey", "EnglishPromotionName", "DiscountPct", "StartDate", "EndDate", "MinQty", "MaxQty")
+
+
+OVERRIDE_BY_KEY_SQL = """
+SELECT PromotionKey, EnglishPromotionName, DiscountPct,
+       CASE WHEN PromotionKey = 18 THEN DATE '2024-02-17' ELSE StartDate END AS StartDate,
+       CASE WHEN PromotionKey = 18 THEN DATE '2024-02-23' ELSE EndDate END AS EndDate, MinQty, MaxQty
+FROM dim_promotion
+"""

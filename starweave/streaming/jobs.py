@@ -75,7 +75,8 @@ def survey_counts(spark: SparkSession, source: str, schema: StructType, checkpoi
 
 
 def read_survey_counts(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select("Date", "ProductCategoryKey", "responses")
+    return spark.read.parquet(target).select(
+        "Date", F.col("ProductCategoryKey").cast("long").alias("ProductCategoryKey"), "responses")
 
 
 # ---------------------------------------------------------------- order-line upsert

@@ -18,6 +18,7 @@ CASES = [
     (C.price_order_lines, C.PRICE_ORDER_LINES_SQL),
     (C.map_codes, C.MAP_CODES_SQL),
     (C.conform_schema, C.CONFORM_SCHEMA_SQL),
+    (C.override_by_key, C.OVERRIDE_BY_KEY_SQL),
     (C.distinct_members, C.DISTINCT_MEMBERS_SQL),
     (C.dedupe_order_lines, C.DEDUPE_ORDER_LINES_SQL),
     (C.unused_keys, C.UNUSED_KEYS_SQL),
