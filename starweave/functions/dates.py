@@ -120,3 +120,13 @@ def month_start(d) -> Column:
 def midnight(d) -> Column:
     """A date as a timestamp without time zone at midnight."""
     return F.to_timestamp_ntz(F.date_format(_as_col(d), "yyyy-MM-dd"), F.lit("yyyy-MM-dd"))
+
+
+def stamp_run_date(run_date, offset_days: int = 0) -> Column:
+    """The run date (a literal, never the clock) shifted by ``offset_days``, as a date."""
+    return F.date_add(F.to_date(F.lit(str(run_date))), int(offset_days))
+
+
+def render_date(d, pattern: str = "yyyy-MM-dd") -> Column:
+    """Dates as text, e.g. ``yyyy-MM-dd`` or ``yyyy-MM-dd'T'HH:mm:ss.SSSZ`` (UTC session)."""
+    return F.date_format(_as_col(d), pattern)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from starweave.functions.draws import null_mask
 
 HASH_BUCKET_BITS = 16
-VALUE_BUCKET_BITS = 20
+MAX_RANGE_BUCKETS = 1 << 16
 EXPAND_CHUNK = 1 << 16
 
 
@@ -81,16 +81,31 @@ def number_by_hash(df: DataFrame, identity: Sequence[str], out: str, base=0, see
     return number_in_order(df, bucket, order, out, base, weight).drop("_nh_hash")
 
 
+def range_bucket(df: DataFrame, column: str, max_buckets: int = MAX_RANGE_BUCKETS) -> Column:
+    """A bucket number non-decreasing in ``column`` (integral), with at most ``max_buckets`` buckets.
+
+    The value range [min, max] (one small aggregate, kept as a scalar
+    subquery) is cut into equal-width ranges, so the bucket table stays
+    bounded however sparse or large the keys are.  Nulls get bucket -1.
+    """
+    v = F.col(column).cast("long")
+    bounds = df.agg(F.min(v).alias("lo"), F.max(v).alias("hi"))
+    lo = bounds.select("lo").scalar()
+    hi = bounds.select("hi").scalar()
+    span = (hi.cast("decimal(38,0)") - lo.cast("decimal(38,0)") + F.lit(1))
+    width = F.greatest(F.ceil(span / F.lit(max_buckets)), F.lit(1))
+    return F.coalesce(F.floor((v.cast("decimal(38,0)") - lo.cast("decimal(38,0)")) / width).cast("long"),
+                      F.lit(-1).cast("long"))
+
+
 def number_by_value(df: DataFrame, order_cols: Sequence[str], out: str, base=0,
-                    bits: int = VALUE_BUCKET_BITS, weight: str | None = None) -> DataFrame:
-    """Gapless positions base+1.. in ascending order of ``order_cols``.
+                    max_buckets: int = MAX_RANGE_BUCKETS, weight: str | None = None) -> DataFrame:
+    """Gapless positions base+1.. in ascending order of ``order_cols`` (nulls first).
 
-    The first order column must be integral; buckets are ranges of
-    ``2**bits`` consecutive values of it, so a bucket never holds more than
-    that many distinct values.
+    The first order column must be integral; buckets are equal ranges of it
+    (see ``range_bucket``), so the bucket table is bounded.
     """
-    first = F.col(order_cols[0]).cast("long")
-    bucket = F.coalesce(F.shiftright(first, bits), F.lit(-(1 << 62)))
+    bucket = range_bucket(df, order_cols[0], max_buckets)
     order = [F.col(c).asc_nulls_first() for c in order_cols]
     return number_in_order(df, bucket, order, out, base, weight)
 

@@ -73,3 +73,26 @@ def explode_members(df: DataFrame, list_col: str, out: str, pos_col: str = "pos"
     rest = [c for c in df.columns if c != list_col]
     return df.select(*rest, F.posexplode(list_col).alias(pos_col, out)).withColumn(
         pos_col, (F.col(pos_col) + 1).cast("int"))
+
+
+def union_positional(frames: Sequence[DataFrame], schema: StructType | str) -> DataFrame:
+    """Bag union by position after conforming every input to one schema.
+
+    Each input is first conformed by name (cast, pad, drop), so a union never
+    depends on source column order or silently widens a key to text.
+    """
+    out = None
+    for f in frames:
+        c = conform(f, schema, strict=True)
+        out = c if out is None else out.union(c)
+    return out
+
+
+def seed_table(spark, rows: Sequence[Sequence], schema: StructType | str, ordinal: str | None = "ordinal") -> DataFrame:
+    """A small literal table; with ``ordinal`` each row carries its 1-based position, so loads can
+    number members in the given order."""
+    df = spark.createDataFrame([tuple(r) for r in rows], schema)
+    if ordinal:
+        data = [tuple(r) + (i + 1,) for i, r in enumerate(rows)]
+        df = spark.createDataFrame(data, df.schema.add(ordinal, "long"))
+    return df

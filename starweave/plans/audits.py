@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType
 from starweave.functions.dates import CALENDAR_COLUMNS, calendar_row, date_key, decode_date_key
 from starweave.functions.ids import normalise_prefixed, parse_prefixed_number
 from starweave.operators.hierarchy import resolve_chains
-from starweave.operators.numbering import VALUE_BUCKET_BITS, distinct_with_counts
+from starweave.operators.numbering import distinct_with_counts, range_bucket
 from starweave.operators.shape import distinct_rows
 from starweave.sources.warehouse import Warehouse
 
@@ -217,7 +217,7 @@ WHERE d NOT IN (SELECT FullDateAlternateKey FROM dim_date WHERE FullDateAlternat
 
 # ---------------------------------------------------------------- late_orders
 
-def late_order_days(sales: DataFrame, bits: int = VALUE_BUCKET_BITS) -> DataFrame:
+def late_order_days(sales: DataFrame) -> DataFrame:
     """Orders dated before some order with a smaller number, with the lag in days.
 
     The running maximum over order numbers is computed in two phases (per
@@ -227,8 +227,8 @@ def late_order_days(sales: DataFrame, bits: int = VALUE_BUCKET_BITS) -> DataFram
     orders = (sales.select(parse_prefixed_number("SalesOrderNumber", "SO").alias("order_number"),
                            F.to_date("OrderDate").alias("day"))
               .where(F.col("order_number").isNotNull())
-              .groupBy("order_number").agg(F.min("day").alias("order_day"))
-              .withColumn("_bucket", F.shiftright("order_number", bits)))
+              .groupBy("order_number").agg(F.min("day").alias("order_day")))
+    orders = orders.withColumn("_bucket", range_bucket(orders, "order_number"))
     per_bucket = orders.groupBy("_bucket").agg(F.max("order_day").alias("_bmax"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select("_bucket", F.max("_bmax").over(before).alias("_prefix"))

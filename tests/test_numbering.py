@@ -17,8 +17,11 @@ def test_hash_numbering_is_gapless_and_split_independent(spark):
 def test_value_numbering_keeps_order(spark):
     keys = [5, 1, 1000000, 3, -4, 2 ** 40]
     df = spark.createDataFrame([(k,) for k in keys], "k long")
-    out = {r.k: r.n for r in number_by_value(df, ["k"], "n", base=10, bits=2).collect()}
+    out = {r.k: r.n for r in number_by_value(df, ["k"], "n", base=10, max_buckets=3).collect()}
     assert [out[k] for k in sorted(keys)] == list(range(11, 17))
+    sparse = spark.createDataFrame([(k,) for k in [-(2 ** 62), 2 ** 62, 0, 5]], "k long")
+    out = {r.k: r.n for r in number_by_value(sparse, ["k"], "n").collect()}
+    assert [out[k] for k in sorted(out)] == [1, 2, 3, 4]
 
 
 def test_expand_counts_splits_hot_rows(spark):
@@ -34,3 +37,22 @@ def test_index_rows_counts_repeats(spark):
     out = index_rows(df, ["v"], "idx").collect()
     assert sorted(r.idx for r in out) == list(range(6))
     assert sorted((r.v is None, r.v) for r in out) == sorted((v is None, v) for v in [3, 3, 3, 9, None, 1])
+
+
+def test_union_positional_and_seed_table(spark):
+    from starweave.operators.shape import seed_table, union_positional
+    a = spark.createDataFrame([(1, "x")], "k long, v string")
+    b = spark.createDataFrame([("y", 2)], "v string, k int")
+    out = union_positional([a, b], "k bigint, v string, extra string").collect()
+    assert sorted((r.k, r.v, r.extra) for r in out) == [(1, "x", None), (2, "y", None)]
+    seeds = seed_table(spark, [("EUR", "Euro"), ("JPY", "Yen")], "code string, name string")
+    assert [(r.code, r.ordinal) for r in seeds.orderBy("ordinal").collect()] == [("EUR", 1), ("JPY", 2)]
+
+
+def test_stamp_run_date(spark):
+    import datetime as dt
+
+    from starweave.functions.dates import render_date, stamp_run_date
+    row = spark.range(1).select(stamp_run_date("2024-01-25", 10).alias("d"),
+                                render_date(stamp_run_date("2024-01-25", -3)).alias("t")).first()
+    assert row.d == dt.date(2024, 2, 4) and row.t == "2024-01-22"
