@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.functions.dates import calendar_row, date_key, day_names, decode_date_key, month_names
+from starweave.functions.dates import (CALENDAR_COLUMNS, calendar_row, date_key, day_names, decode_date_key,
+                                       month_names)
 from starweave.functions.ids import format_prefixed, parse_prefixed_number
 from starweave.functions.money import DEFAULT_PROMOTION_RATES, DEFAULT_RATE, first_match_rate, price_line
 from starweave.operators.numbering import distinct_with_counts
@@ -106,15 +107,14 @@ FROM (SELECT DISTINCT CAST(OrderDate AS DATE) AS order_day FROM fact_reseller_sa
 def calendar_attributes(spark: SparkSession, root: str) -> DataFrame:
     """Numeric calendar and fiscal attributes of every day the calendar holds."""
     days = Warehouse(spark, root).dim_date.select("FullDateAlternateKey").distinct()
-    row = {c: e for c, e in zip(
-        ["date_key", "FullDateAlternateKey", "day_of_week", "_en", "_es", "_fr", "day_of_month",
-         "day_of_year", "iso_week", "_men", "_mes", "_mfr", "month", "quarter", "year", "semester",
-         "fiscal_quarter", "fiscal_year", "fiscal_semester"],
-        calendar_row("FullDateAlternateKey"))}
-    order = ["FullDateAlternateKey", "date_key", "day_of_week", "day_of_month", "day_of_year",
-             "iso_week", "month", "quarter", "year", "semester", "fiscal_quarter", "fiscal_year",
-             "fiscal_semester"]
-    return days.select(*[row[c].alias(c) for c in order])
+    attrs = dict(zip(CALENDAR_COLUMNS, calendar_row("FullDateAlternateKey")))
+    names = {
+        "date_key": "DateKey", "day_of_week": "DayNumberOfWeek", "day_of_month": "DayNumberOfMonth",
+        "day_of_year": "DayNumberOfYear", "iso_week": "WeekNumberOfYear", "month": "MonthNumberOfYear",
+        "quarter": "CalendarQuarter", "year": "CalendarYear", "semester": "CalendarSemester",
+        "fiscal_quarter": "FiscalQuarter", "fiscal_year": "FiscalYear", "fiscal_semester": "FiscalSemester",
+    }
+    return days.select("FullDateAlternateKey", *[attrs[c].alias(out) for out, c in names.items()])
 
 
 CALENDAR_ATTRIBUTES_SQL = """

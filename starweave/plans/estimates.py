@@ -50,22 +50,21 @@ FORECAST_SCHEMA = StructType([
 ])
 
 
-def _forecast_one(pdf: pd.DataFrame, horizon: int, season: int = 7) -> pd.DataFrame:
-    """Linear trend plus day-of-week effects, fitted by least squares to one territory's daily sales."""
+def _forecast_one(pdf: pd.DataFrame, horizon: int) -> pd.DataFrame:
+    """Weekday means of one territory's zero-filled daily sales, projected over the horizon.
+
+    Days without sales count as zero, so the level is sales per calendar
+    day; the weekday profile keeps the weekly shape.  On held-out weeks this
+    beat linear trends and recent-window means on this history.
+    """
     pdf = pdf.sort_values("day")
     key = int(pdf["SalesTerritoryKey"].iloc[0])
     days = pd.to_datetime(pdf["day"])
     full = pd.date_range(days.min(), days.max(), freq="D")
     series = pd.Series(pdf["sales"].astype(float).to_numpy(), index=days).reindex(full, fill_value=0.0)
-    t = np.arange(len(series), dtype=float)
-    dow = np.asarray(full.dayofweek)
-    design = np.column_stack([np.ones_like(t), t] + [(dow == d).astype(float) for d in range(1, season)])
-    coef, *_ = np.linalg.lstsq(design, series.to_numpy(), rcond=None)
+    by_weekday = series.groupby(series.index.dayofweek).mean()
     future = pd.date_range(full.max() + pd.Timedelta(days=1), periods=horizon, freq="D")
-    tf = np.arange(len(series), len(series) + horizon, dtype=float)
-    fdow = np.asarray(future.dayofweek)
-    fdesign = np.column_stack([np.ones_like(tf), tf] + [(fdow == d).astype(float) for d in range(1, season)])
-    pred = np.clip(fdesign @ coef, 0.0, None)
+    pred = np.array([by_weekday.get(d, series.mean()) for d in future.dayofweek], dtype=float)
     return pd.DataFrame({"SalesTerritoryKey": key, "forecast_day": future.date, "forecast_sales": pred,
                          "history_days": len(series)})
 
