@@ -60,7 +60,8 @@ def _forecast_one(pdf: pd.DataFrame, horizon: int) -> pd.DataFrame:
     pdf = pdf.sort_values("day")
     key = int(pdf["SalesTerritoryKey"].iloc[0])
     days = pd.to_datetime(pdf["day"])
-    full = pd.date_range(days.min(), days.max(), freq="D")
+    end = pd.Timestamp(pdf["history_end"].iloc[0])
+    full = pd.date_range(days.min(), max(days.max(), end), freq="D")
     series = pd.Series(pdf["sales"].astype(float).to_numpy(), index=days).reindex(full, fill_value=0.0)
     by_weekday = series.groupby(series.index.dayofweek).mean()
     future = pd.date_range(full.max() + pd.Timedelta(days=1), periods=horizon, freq="D")
@@ -70,7 +71,7 @@ def _forecast_one(pdf: pd.DataFrame, horizon: int) -> pd.DataFrame:
 
 
 def forecast_sales(sales: DataFrame, horizon: int = 28) -> DataFrame:
-    """Next ``horizon`` days of sales per territory from its daily history.
+    """Next ``horizon`` days of sales per territory after the last day of the history.
 
     The fact is first reduced to one row per (territory, day) by Spark, so
     each Python task sees one territory's daily series (bounded by the
@@ -80,6 +81,8 @@ def forecast_sales(sales: DataFrame, horizon: int = 28) -> DataFrame:
     daily = (lines.groupBy("SalesTerritoryKey", F.to_date("OrderDate").alias("day"))
              .agg(F.sum("SalesAmount").cast("double").alias("sales"))
              .where(F.col("SalesTerritoryKey").isNotNull()))
+    end = daily.agg(F.max("day")).scalar()
+    daily = daily.withColumn("history_end", end)
     return daily.groupBy("SalesTerritoryKey").applyInPandas(
         lambda pdf: _forecast_one(pdf, horizon), schema=FORECAST_SCHEMA)
 

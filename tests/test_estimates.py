@@ -67,6 +67,8 @@ def test_forecast_beats_flat_mean_on_held_out_days(spark, data_root):
     fc = ES.forecast_sales(history, 28)
     rows = fc.collect()
     assert all(r.forecast_sales >= 0 for r in rows)
+    last = history.agg(F.max(F.to_date("OrderDate"))).first()[0]
+    assert {r.forecast_day for r in rows} == {last + dt.timedelta(days=i) for i in range(1, 29)}
     per_key = {}
     for r in rows:
         per_key[r.SalesTerritoryKey] = per_key.get(r.SalesTerritoryKey, 0.0) + r.forecast_sales
