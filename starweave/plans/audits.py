@@ -421,6 +421,22 @@ def employee_hierarchy(spark: SparkSession, root: str) -> DataFrame:
     emp = Warehouse(spark, root).dim_employee
     return resolve_chains(emp.select("EmployeeKey", "ParentEmployeeKey"), "EmployeeKey", "ParentEmployeeKey")
 
+EMPLOYEE_HIERARCHY_SQL = """
+WITH RECURSIVE chain(start_key, node, parent, depth, path) AS (
+  SELECT EmployeeKey, EmployeeKey, ParentEmployeeKey, 1, [EmployeeKey] FROM dim_employee
+  UNION ALL
+  SELECT c.start_key, e.EmployeeKey, e.ParentEmployeeKey, c.depth + 1, list_append(c.path, e.EmployeeKey)
+  FROM chain c JOIN dim_employee e ON e.EmployeeKey = c.parent
+  WHERE NOT list_contains(c.path, e.EmployeeKey)),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY start_key ORDER BY depth DESC) AS rn FROM chain)
+         WHERE rn = 1)
+SELECT start_key AS EmployeeKey,
+  CAST(CASE WHEN parent IS NULL OR parent NOT IN (SELECT EmployeeKey FROM dim_employee) THEN depth END AS INTEGER) AS level,
+  CASE WHEN parent IS NULL OR parent NOT IN (SELECT EmployeeKey FROM dim_employee) THEN node END AS top_key,
+  NOT (parent IS NULL) AS broken
+FROM last
+"""
+
 # ---------------------------------------------------------------- bridge and hierarchy lookups
 
 def build_bridge(subcategory: DataFrame, category: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ Every report counts the *distinct* fact rows, since reruns left exact copies
 in the facts.  Facts are pre-aggregated to (period, key) before they meet a
 dimension, so joins see a few thousand rows instead of the fact, and
 dimensions are joined by Spark's size-checked broadcast.  Each report has a
-reference SQL text beside it that states the same result over the same tables.
+SQL text beside it that states the same result over the same tables, used to
+check the DataFrame plan.
 """
 
 from __future__ import annotations

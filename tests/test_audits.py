@@ -19,6 +19,7 @@ CASES = [
     (A.load_bridge, A.LOAD_BRIDGE_SQL),
     (A.bridge_lookup, A.BRIDGE_LOOKUP_SQL),
     (A.flatten_hierarchy, A.FLATTEN_HIERARCHY_SQL),
+    (A.employee_hierarchy, A.EMPLOYEE_HIERARCHY_SQL),
 ]
 
 
