@@ -57,3 +57,35 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point RDD/Dataset checkpoints at the shared work folder."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_work_dir(spark)}/checkpoints")
+
+
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total size of the files under ``paths`` (from the file system, no data read)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hpath.getFileSystem(conf)
+        if fs.exists(hpath):
+            total += fs.getContentSummary(hpath).getLength()
+    return int(total)
+
+
+def tune_for_input(spark: SparkSession, total_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Size shuffle partitions and scan splits so each task handles about ``target_bytes``.
+
+    AQE then coalesces partitions that turn out small and splits skewed ones;
+    the initial count only has to be large enough that no partition spills.
+    Returns the shuffle partition count set.
+    """
+    parallelism = spark.sparkContext.defaultParallelism
+    partitions = max(parallelism, -(-int(total_bytes) // int(target_bytes)))
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_bytes // 2))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(target_bytes // 2))
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    return partitions

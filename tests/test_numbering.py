@@ -56,3 +56,15 @@ def test_stamp_run_date(spark):
     row = spark.range(1).select(stamp_run_date("2024-01-25", 10).alias("d"),
                                 render_date(stamp_run_date("2024-01-25", -3)).alias("t")).first()
     assert row.d == dt.date(2024, 2, 4) and row.t == "2024-01-22"
+
+
+def test_tune_for_input(spark, sf001):
+    from starweave.session import input_bytes, tune_for_input
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        size = input_bytes(spark, [f"{sf001}/fact_reseller_sales.parquet"])
+        assert size > 0
+        assert tune_for_input(spark, 100 * 2 ** 40) == 100 * 2 ** 40 // (256 * 2 ** 20)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(128 * 2 ** 20))
