@@ -69,3 +69,18 @@ def choose(seed: int, tag: str, cols: Sequence, values: Sequence) -> Column:
     arr = F.array(*[F.lit(v) for v in values])
     idx = draw_index(seed, tag, cols, len(values)) + F.lit(1)
     return F.element_at(arr, idx.cast("int"))
+
+
+def with_identity(df, cols: Sequence, prefix: str = "_rid"):
+    """Add a 128-bit hash of the identity columns as two long columns; return (df, their names).
+
+    Loads that draw many columns for the same row hash the wide identity
+    once and derive every draw from these two columns, which keeps plans
+    small and evaluates the identity a single time per row.
+    """
+    c = [_as_col(x) for x in cols]
+    mask = null_mask(c)
+    a, b = f"{prefix}_a", f"{prefix}_b"
+    out = df.withColumns({a: F.xxhash64(F.lit(0x1D1).cast("long"), *c, mask),
+                          b: F.xxhash64(F.lit(0x2E2).cast("long"), *c, mask)})
+    return out, [a, b]

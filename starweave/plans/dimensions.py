@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.functions.dates import calendar_row
+from starweave.functions.draws import with_identity
 from starweave.functions.ids import format_prefixed
 from starweave.operators import fills
 from starweave.operators.keys import business_high_water, high_water
@@ -221,8 +222,9 @@ def clone_customers(customers: DataFrame, geography: DataFrame, run_date=RUN_DAT
     src = customers.distinct()
     cols = src.columns
     cloned = src.withColumn("_clone", F.explode(F.sequence(F.lit(1), F.lit(int(copies)))))
-    identity = [*cols, "_clone"]
-    numbered = number_by_hash(cloned, identity, "_new_key", base=high_water(customers, "CustomerKey"), seed=seed)
+    numbered = number_by_hash(cloned, [*cols, "_clone"], "_new_key", base=high_water(customers, "CustomerKey"),
+                              seed=seed)
+    numbered, identity = with_identity(numbered, [*cols, "_clone"])
     drawn = draw_from(numbered, identity, geography.where(F.col("GeographyKey").isNotNull()),
                       ["GeographyKey"], seed, "geography", rename={"GeographyKey": "_new_geo"})
     invented = fills.substitute_identity_columns(seed, identity, run_date)
@@ -292,8 +294,8 @@ RESELLER_COLUMNS = [
 def clone_resellers(resellers: DataFrame, geography: DataFrame, seed: int = SEED) -> DataFrame:
     """One regenerated reseller per distinct reseller row, continuing both key sequences."""
     src = resellers.distinct()
-    identity = src.columns
-    numbered = number_by_hash(src, identity, "_rank", base=0, seed=seed)
+    numbered = number_by_hash(src, src.columns, "_rank", base=0, seed=seed)
+    numbered, identity = with_identity(numbered, src.columns)
     key_base = high_water(resellers, "ResellerKey")
     alt_base = F.coalesce(business_high_water(resellers, "ResellerAlternateKey", "AW"), F.lit(0).cast("long"))
     d = draw_from(numbered, identity, geography.where(F.col("GeographyKey").isNotNull()), ["GeographyKey"], seed,

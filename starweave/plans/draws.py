@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starweave.functions.draws import with_identity
 from starweave.operators import fills
 from starweave.operators.sampling import COPY, assign_foreign_keys as assign_keys, bernoulli_sample as sample
 from starweave.operators.sampling import number_copies, resample
@@ -37,7 +38,7 @@ def resample_rows(spark: SparkSession, root: str, k: int = 1000, seed: int = SEE
 
 def _reseller_rows(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
     res = Warehouse(spark, root).dim_reseller
-    return number_copies(res), [*res.columns, COPY]
+    return with_identity(number_copies(res), [*res.columns, COPY])
 
 
 def fill_categorical(spark: SparkSession, root: str, seed: int = SEED,
@@ -72,7 +73,7 @@ def fill_dependent(spark: SparkSession, root: str, seed: int = SEED) -> DataFram
 def substitute_identities(spark: SparkSession, root: str, seed: int = SEED, run_date=RUN_DATE) -> DataFrame:
     """Customers with invented names, email, birth date, phone and street; other columns kept."""
     cust = Warehouse(spark, root).dim_customer
-    invented = fills.substitute_identity_columns(seed, cust.columns, _date(run_date))
-    out = cust.withColumns(invented)
+    keyed, identity = with_identity(cust, cust.columns)
+    out = keyed.withColumns(fills.substitute_identity_columns(seed, identity, _date(run_date)))
     return out.select("CustomerKey", "FirstName", "LastName", "EmailAddress", "BirthDate", "Phone",
                       "AddressLine1", "GeographyKey", "YearlyIncome")
