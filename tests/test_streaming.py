@@ -50,12 +50,29 @@ def test_daily_totals_count_distinct_rows_and_late_days(spark, scratch):
 def test_upsert_keeps_greatest_row_per_key(spark, scratch):
     schema = spark.createDataFrame([], SCHEMA).schema
     tgt, _ = _run_twice(spark, scratch, lambda s, c, t: jobs.order_upsert(spark, s, schema, t, c))
-    assert has_data_files(spark, tgt)
+    assert has_data_files(spark, tgt + "/deltas")
     got = {(r.order_number, r.SalesOrderLineNumber): (r.ProductKey, r.OrderQuantity)
            for r in jobs.read_upserted(spark, tgt).collect()}
     assert got == {("SO1", 1): (10, 2), ("SO2", 1): (99, 1), ("SO3", 2): (12, 4), ("SO9", 1): (13, 1)}
 
 
+def test_compaction_keeps_results(spark, scratch):
+    schema = spark.createDataFrame([], SCHEMA).schema
+    tgt, _ = _run_twice(spark, scratch, lambda s, c, t: jobs.order_upsert(spark, s, schema, t, c))
+    before = sorted(map(tuple, jobs.read_upserted(spark, tgt).collect()), key=str)
+    through = jobs.compact(spark, tgt, lambda rows: jobs.best_per_key(rows.drop(jobs.BATCH)))
+    assert through == 1
+    assert sorted(map(tuple, jobs.read_upserted(spark, tgt).collect()), key=str) == before
+
+
+def test_daily_totals_survive_compaction(spark, scratch):
+    schema = spark.createDataFrame([], SCHEMA).schema
+    tgt, _ = _run_twice(spark, scratch, lambda s, c, t: jobs.daily_sales_totals(spark, s, schema, c, t))
+    before = sorted(map(tuple, jobs.read_daily_totals(spark, tgt).collect()), key=str)
+    jobs.compact(spark, tgt, jobs.resolve_daily_totals)
+    assert sorted(map(tuple, jobs.read_daily_totals(spark, tgt).collect()), key=str) == before
+
+
 def test_underscore_partition_folders_count_as_data(spark, scratch):
     path = os.path.join(scratch, "p")
     spark.range(3).withColumn("_part", F.col("id") % 2).write.partitionBy("_part").parquet(path)
