@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from starweave.functions.draws import null_mask
 
-HASH_BUCKET_BITS = 16
+HASH_BUCKET_BITS = 18
 MAX_RANGE_BUCKETS = 1 << 16
 EXPAND_CHUNK = 1 << 16
 
