@@ -85,3 +85,15 @@ def test_leap_days(spark, key, expected):
     from starweave.functions.dates import decode_date_key
     row = spark.createDataFrame([(key,)], "k int").select(decode_date_key("k").alias("d")).first()
     assert row.d == expected
+
+
+def test_key_draws_ignore_partitioning(spark, sf001):
+    from starweave.operators.sampling import assign_foreign_keys
+    from starweave.sources.warehouse import Warehouse
+    w = Warehouse(spark, sf001)
+    geo = w.dim_geography
+    a = assign_foreign_keys(w.dim_customer, geo, "GeographyKey", "g", 42)
+    b = assign_foreign_keys(w.dim_customer.repartition(7, "LastName"), geo.repartition(3), "GeographyKey", "g", 42)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    c = assign_foreign_keys(w.dim_customer, geo, "GeographyKey", "g", 7)
+    assert a.exceptAll(c).count() > 0
