@@ -10,7 +10,7 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StructField, Struc
 
 from starweave.functions.dates import month_start
 from starweave.operators.shape import distinct_rows
-from starweave.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
+from starweave.operators.sketches import approx_distinct, approx_quantiles, frequent_over_share
 from starweave.plans.reports import product_categories
 from starweave.sources.warehouse import Warehouse
 
@@ -38,9 +38,15 @@ def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_top_products(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
-    """Products carrying at least one percent of all order lines, with their line counts."""
+    """Products carrying at least one percent of all order lines, with estimated line counts.
+
+    A Misra-Gries summary with 2,000 counters per task: estimates undercount
+    by at most n/2001, so every product at 1% or more is returned and none
+    under 0.9%.
+    """
     sales = Warehouse(spark, root).fact_reseller_sales
-    return heavy_hitters(sales.select("ProductKey"), "ProductKey", share)
+    return (frequent_over_share(sales.select("ProductKey"), "ProductKey", share)
+            .select("ProductKey", F.col("estimate").alias("lines_estimate")))
 
 # ---------------------------------------------------------------- forecast
 

@@ -82,3 +82,15 @@ def test_forecast_beats_flat_mean_on_held_out_days(spark, data_root):
     model_err = sum(abs(per_key[k] - actual[k]) for k in keys)
     naive_err = sum(abs(naive[k] - actual[k]) for k in keys)
     assert model_err <= 1.5 * naive_err
+
+
+def test_misra_gries_bounds_with_hot_value(spark):
+    from starweave.operators.sketches import frequent_items
+    rows = spark.range(60000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 5000).cast("long").alias("v"))
+    exact = {r.v: r.c for r in rows.groupBy("v").agg(F.count("*").alias("c")).collect()}
+    got = {r.v: r.estimate for r in frequent_items(rows.repartition(6), "v", k=50).collect()}
+    n = 60000
+    for v, est in got.items():
+        assert exact[v] - n / 51 <= est <= exact[v]
+    assert got[7] >= exact[7] - n / 51
