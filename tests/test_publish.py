@@ -57,3 +57,17 @@ def test_calendar_gaps_appended_once(spark, sf001, scratch):
     second = append_calendar_gaps(spark, lake, dt.date(2024, 2, 5))
     assert first == second == 5
     assert Lake(spark, lake).count("dim_date") == Warehouse(spark, sf001).dim_date.count() + 5
+
+
+def test_merge_with_repeated_key_fails_and_changes_nothing(spark, scratch):
+    import pytest
+    path = os.path.join(scratch, "fact2")
+    rows = [("SO1", 1, 5, dt.datetime(2024, 1, 1)), ("SO2", 1, 6, dt.datetime(2024, 1, 2))]
+    df = spark.createDataFrame(rows, "order_number string, line int, qty int, OrderDate timestamp_ntz")
+    df.withColumn("order_day", F.to_date("OrderDate")).write.partitionBy("order_day").parquet(path)
+    before = sorted(map(tuple, spark.read.parquet(path).collect()), key=str)
+    batch = spark.createDataFrame([("SO1", 1, 50, dt.datetime(2024, 1, 1)), ("SO1", 1, 51, dt.datetime(2024, 1, 1))],
+                                  "order_number string, line int, qty int, OrderDate timestamp_ntz")
+    with pytest.raises(Exception):
+        publish.merge_into_day_partitions(spark, path, batch, ["order_number", "line"])
+    assert sorted(map(tuple, spark.read.parquet(path).collect()), key=str) == before
