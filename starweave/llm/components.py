@@ -1,0 +1,37 @@
+"""Connected components of an undirected graph held in a DataFrame."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every node of the edges (a long, b long) with the smallest node it can reach.
+
+    Returns (node, component).  Each round maps every node to the smallest of
+    itself and its neighbours and replaces the ends of all edges by what they
+    map to, until no edge joins two different nodes; the maps are then chained.
+    Rounds grow with the logarithm of the longest path, and each is cut off
+    with a checkpoint.  Edges with a null end are ignored.
+    """
+    edges = edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    edges = edges.distinct().checkpoint()
+    maps = []
+    while not maps or not edges.isEmpty():
+        ends = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        step = ends.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("to"))
+        step = step.select("node", F.least("node", "to").alias("to")).checkpoint()
+        maps.append(step)
+        moved = (edges.join(step.toDF("a", "to_a"), "a").join(step.toDF("b", "to_b"), "b")
+                 .where("to_a <> to_b"))
+        edges = moved.select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b"))
+        edges = edges.distinct().checkpoint()
+
+    def chain(first: DataFrame, then: DataFrame) -> DataFrame:
+        return (first.join(then.toDF("to", "further"), "to", "left")
+                .select("node", F.coalesce("further", "to").alias("to")))
+
+    return reduce(chain, maps).toDF("node", "component")
