@@ -236,6 +236,14 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
                     F.when(F.col("_id").isNotNull(), F.coalesce("found", "_id")).alias("component_id")))
 
 
+def keep_representatives(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
+                         text_col: str = "text") -> DataFrame:
+    """The documents, with all their columns, without those that link to one with a smaller id."""
+    groups = similar_documents(docs, words, percent, id_col, text_col)
+    copies = groups.where(F.col("component_id") < F.col(id_col)).select(id_col).distinct()
+    return docs.join(copies, id_col, "left_anti").select(*docs.columns)
+
+
 def document_components(spark: SparkSession, root: str) -> DataFrame:
     """Groups of ``documents`` whose three-word shingles overlap by nine tenths or more."""
     return similar_documents(spark.read.parquet(f"{root}/documents.parquet"), words=3, percent=90)

@@ -25,7 +25,7 @@ from starweave.llm.tokens import mix, text_bytes, word_hashes
 
 LEAST_WORDS = 8
 BANDS = (8, 16, 32)
-SAMPLED = 4
+SAMPLED = 5
 BLOCK_ITEMS = 20_000
 _SLICE = 1 << 16
 
@@ -38,19 +38,19 @@ def _anchors(words: np.ndarray, band: int) -> np.ndarray:
 def _signatures(words: np.ndarray, walk: int, banded: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
     """For each band the hashes of the sampled positions of the walks from its starts."""
     words = np.concatenate([words, np.zeros(BANDS[-1], dtype=np.uint64)])
-    coins = mix(words + np.uint64(0x9E3779B97F4A7C15 * (walk + 1) % 2**64))
+    coins = (words ^ (words >> np.uint64(31))) * np.uint64((0x9E3779B97F4A7C15 * (2 * walk + 1)) % 2**64)
     steps = {band: np.sort(np.random.default_rng([walk, band]).choice(band, SAMPLED, replace=False)).tolist()
              for band in banded}
     at = {band: starts.copy() for band, starts in banded.items()}
     out = {band: np.full(len(starts), walk, dtype=np.uint64) for band, starts in banded.items()}
     for step in range(max((s[-1] + 1 for s in steps.values()), default=0)):
-        moves = ((coins >> np.uint64(step)) & np.uint64(1)).view(np.int64)
+        moves = ((coins >> np.uint64(63 - step)) & np.uint64(1)).view(np.int64)
         for band, places in at.items():
             if step in steps[band]:
-                out[band] = mix(out[band] ^ words.take(places, mode="clip"))
+                out[band] = out[band] * np.uint64(0xD6E8FEB86659FD93) + words.take(places, mode="clip")
             if step < steps[band][-1]:
                 places += moves.take(places, mode="clip")
-    return out
+    return {band: mix(hashes) for band, hashes in out.items()}
 
 
 class ItemIndex:
@@ -108,7 +108,11 @@ class ItemIndex:
             if start <= done.get((text, item), -1):
                 continue
             low, high = max(offsets[text], start - allowed), min(offsets[text + 1], start + len(sought) + allowed)
-            edits = fewest_edits(sought, words[low:high])
+            near = words[low:high]
+            there = set(near.tolist())
+            if sum(word in there for word in sought.tolist()) < len(sought) - allowed:  # the others need an edit each
+                continue
+            edits = fewest_edits(sought, near)
             if edits <= allowed:
                 done[text, item] = start + allowed
                 best[text, item] = min(best.get((text, item), (edits, start)), (edits, start))
