@@ -54,7 +54,7 @@ def matches(text: Column, pattern: str) -> Column:
         empty = F.array().cast("array<struct<start:long,end:long,value:string>>")
 
         def add(done: Column, item: Column) -> Column:
-            start = F.coalesce(F.element_at(done, -1).end, F.lit(0)) + item.gap
+            start = F.coalesce(F.try_element_at(done, F.lit(-1)).end, F.lit(0)) + item.gap
             return F.concat(done, F.array(F.struct(
                 start.cast("long").alias("start"), (start + F.length(item.value)).cast("long").alias("end"),
                 item.value.alias("value"))))
