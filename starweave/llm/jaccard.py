@@ -32,6 +32,8 @@ from starweave.llm.tokens import group_starts, mix, text_bytes, window_hashes, w
 FLUSH = 2_000_000
 #: Elements that one comparison task holds; a small set counts as LEAST elements.
 TASK_ELEMENTS, LEAST = 1 << 20, 512
+#: Elements that more sets than this have are compared as matrix columns.
+COMMON = 64
 _PAIR = "a long, b long"
 
 
@@ -157,15 +159,22 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
         elements, owners = np.concatenate(sets), np.repeat(np.arange(count), sizes)
         order = np.argsort(elements, kind="stable")
         elements, owners = elements[order], owners[order]
-        first = group_starts(elements)
-        times = np.diff(np.append(first, len(elements)))
-        several = np.repeat(times > 1, times)
-        columns, owners = np.repeat(np.cumsum(times > 1) - 1, times)[several], owners[several]
-        step = 4096
-        for low in range(0, int(columns[-1]) + 1 if len(columns) else 0, step):
-            a, b = np.searchsorted(columns, [low, low + step])
-            held = np.zeros((count, step), dtype=np.float32)
-            held[owners[a:b], columns[a:b] - low] = 1
+        times = np.diff(np.append(group_starts(elements), len(elements)))
+        each = np.repeat(times, times)
+        few = (each > 1) & (each <= COMMON)
+        rare, own = elements[few], owners[few]
+        for step in range(1, COMMON):  # an element that few sets have: count its pairs
+            same = rare[step:] == rare[:-step]
+            if not same.any():
+                break
+            np.add.at(shared.reshape(-1), own[:-step][same] * count + own[step:][same], 1)
+        shared += shared.T
+        columns, own = np.repeat(np.cumsum(times > COMMON) - 1, times)[each > COMMON], owners[each > COMMON]
+        width = 4096
+        for low in range(0, int(columns[-1]) + 1 if len(columns) else 0, width):  # others: multiply matrices
+            a, b = np.searchsorted(columns, [low, low + width])
+            held = np.zeros((count, width), dtype=np.float32)
+            held[own[a:b], columns[a:b] - low] = 1
             shared += held @ held.T
     links = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
     np.fill_diagonal(links, True)
@@ -192,7 +201,7 @@ def _compare(words: int, percent: int):
     return compare
 
 
-def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
+def similar_documents(docs: DataFrame, words: int = 5, percent: int = 90, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """Group documents whose shingle sets link: 100 * intersection >= ``percent`` * union.
 
@@ -236,7 +245,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
                     F.when(F.col("_id").isNotNull(), F.coalesce("found", "_id")).alias("component_id")))
 
 
-def keep_representatives(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
+def keep_representatives(docs: DataFrame, words: int = 5, percent: int = 90, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
     """The documents, with all their columns, without those that link to one with a smaller id."""
     groups = similar_documents(docs, words, percent, id_col, text_col)
