@@ -15,6 +15,7 @@ import argparse
 
 from starweave.plans import runs
 from starweave.session import build_session
+from starweave.sources.jdbc import snapshot_database
 from starweave.sources.warehouse import WAREHOUSE_TABLES, Warehouse
 
 
@@ -22,7 +23,9 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="starweave")
     sub = parser.add_subparsers(dest="command", required=True)
     snap = sub.add_parser("snapshot", help="copy source tables into the lake unless present")
-    snap.add_argument("--source", required=True)
+    source = snap.add_mutually_exclusive_group(required=True)
+    source.add_argument("--source", help="folder of <table>.parquet")
+    source.add_argument("--url", help="JDBC address of a source database")
     snap.add_argument("--lake", required=True)
     snap.add_argument("--tables", default=",".join(WAREHOUSE_TABLES))
     daily = sub.add_parser("daily", help="run one day's loads")
@@ -36,7 +39,9 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = build_session("starweave-" + args.command)
-    if args.command == "snapshot":
+    if args.command == "snapshot" and args.url:
+        report = snapshot_database(spark, args.lake, args.url, {t: None for t in args.tables.split(",") if t})
+    elif args.command == "snapshot":
         w = Warehouse(spark, args.source)
         report = runs.bootstrap(spark, args.lake, {t: w.table(t) for t in args.tables.split(",") if t})
     elif args.command == "daily":

@@ -22,11 +22,17 @@ def _as_col(c) -> Column:
 
 
 def null_mask(cols: Sequence) -> Column:
-    """Bit mask of which columns are null, so (a, null) and (null, a) hash apart."""
-    mask = F.lit(0).cast("long")
-    for i, c in enumerate(list(cols)[:62]):
-        mask = mask + F.when(_as_col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
-    return mask
+    """Which columns are null, as one number, so (a, null) and (null, a) hash apart.
+
+    Up to 62 columns are the bits of a mask; with more, the masks of 62 columns each are hashed.
+    """
+    cols, masks = list(cols), []
+    for start in range(0, max(1, len(cols)), 62):
+        mask = F.lit(0).cast("long")
+        for i, c in enumerate(cols[start:start + 62]):
+            mask = mask + F.when(_as_col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
+        masks.append(mask)
+    return masks[0] if len(masks) == 1 else F.xxhash64(*masks)
 
 
 def row_hash(seed: int, tag: str, cols: Sequence) -> Column:

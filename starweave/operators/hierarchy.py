@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starweave.session import ensure_checkpoint_dir
 
-CHECKPOINT_EVERY = 4
+CHECKPOINT_EVERY = 1
 
 
 def resolve_chains(nodes: DataFrame, key: str, parent: str) -> DataFrame:

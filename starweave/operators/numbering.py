@@ -84,18 +84,21 @@ def number_by_hash(df: DataFrame, identity: Sequence[str], out: str, base=0, see
 def range_bucket(df: DataFrame, column: str, max_buckets: int = MAX_RANGE_BUCKETS) -> Column:
     """A bucket number non-decreasing in ``column`` (integral), with at most ``max_buckets`` buckets.
 
-    The value range [min, max] (one small aggregate, kept as a scalar
-    subquery) is cut into equal-width ranges, so the bucket table stays
-    bounded however sparse or large the keys are.  Nulls get bucket -1.
+    The range between two outer quantiles (one small aggregate, kept as a
+    scalar subquery) is cut into equal widths; values beyond them join the first
+    and last bucket, so a few outliers do not pull all others into one bucket.
+    Nulls get bucket -1.
     """
     v = F.col(column).cast("long")
-    bounds = df.agg(F.min(v).alias("lo"), F.max(v).alias("hi"))
+    bounds = df.agg(F.percentile_approx(v, [0.001, 0.999], 10_000).alias("q")).select(
+        F.get("q", F.lit(0)).alias("lo"), F.get("q", F.lit(1)).alias("hi"))
     lo = bounds.select("lo").scalar()
     hi = bounds.select("hi").scalar()
+    v = F.greatest(F.least(v, hi), lo)
     span = (hi.cast("decimal(38,0)") - lo.cast("decimal(38,0)") + F.lit(1))
     width = F.greatest(F.ceil(span / F.lit(max_buckets)), F.lit(1))
-    return F.coalesce(F.floor((v.cast("decimal(38,0)") - lo.cast("decimal(38,0)")) / width).cast("long"),
-                      F.lit(-1).cast("long"))
+    return F.when(F.col(column).isNull(), F.lit(-1).cast("long")).otherwise(
+        F.floor((v.cast("decimal(38,0)") - lo.cast("decimal(38,0)")) / width).cast("long"))
 
 
 def number_by_value(df: DataFrame, order_cols: Sequence[str], out: str, base=0,

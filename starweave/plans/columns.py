@@ -242,7 +242,7 @@ DEDUPE_ORDER_LINES_SQL = "SELECT *, count(*) AS copies FROM fact_reseller_sales
 
 
 def unused_days(calendar: DataFrame, sales: DataFrame) -> DataFrame:
-    used = sales.select(F.col("OrderDateKey").alias("DateKey")).where(F.col("DateKey").isNotNull())
+    used = sales.select(F.col("OrderDateKey").alias("DateKey")).where(F.col("DateKey").isNotNull()).distinct()
     return calendar.select("DateKey").distinct().join(used, "DateKey", "left_anti")
 
 

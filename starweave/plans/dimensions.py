@@ -136,6 +136,16 @@ def add_geography(existing: DataFrame, members: DataFrame, seed: int = SEED) ->
         F.col("_m.SalesTerritoryKey").alias("SalesTerritoryKey"),
         fills.ipv4(seed, ident).alias("IpAddressLocator"))
 
+
+
+def with_territory_names(new: DataFrame, existing: DataFrame, territories: DataFrame) -> DataFrame:
+    """Add region, country and group of each row's sales territory, from known cities or else the territories."""
+    names = ["SalesTerritoryRegion", "SalesTerritoryCountry", "SalesTerritoryGroup"]
+    known = existing.select("SalesTerritoryKey", *names, F.lit(0).alias("_from")).unionByName(
+        territories.select("SalesTerritoryKey", *names, F.lit(1).alias("_from")))
+    each = known.groupBy("SalesTerritoryKey").agg(F.min(F.struct("_from", *names)).alias("_t"))
+    return new.join(each, "SalesTerritoryKey", "left").select(*new.columns, *[F.col("_t")[n].alias(n) for n in names])
+
 # ---------------------------------------------------------------- promotion
 
 PROMOTION_TEXT = ["EnglishPromotionName", "SpanishPromotionName", "FrenchPromotionName",

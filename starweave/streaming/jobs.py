@@ -33,6 +33,9 @@ def _source(spark: SparkSession, path: str, schema: StructType, max_files: int |
     return reader.parquet(path)
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _delta_sink(target: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{target}/deltas/{BATCH}={batch_id}")
@@ -40,6 +43,7 @@ def _delta_sink(target: str):
 
 
 def _run(stream: DataFrame, checkpoint: str, target: str, mode: str = "update") -> None:
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)  # state beyond memory
     q = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
          .foreachBatch(_delta_sink(target)).trigger(availableNow=True).start())
     q.awaitTermination()
