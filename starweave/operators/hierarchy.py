@@ -69,3 +69,21 @@ def resolve_chains(nodes: DataFrame, key: str, parent: str) -> DataFrame:
         F.when(F.col("done"), F.col("top")).alias("top_key"),
         F.when(F.col("done"), F.col("broken")).otherwise(F.lit(True)).alias("broken"),
     )
+
+
+def chain_members(nodes: DataFrame, key: str, parent: str) -> DataFrame:
+    """Distinct (top, member) pairs: every row with itself and with all rows whose parents lead to it.
+
+    Each round joins the pairs found with themselves, which doubles the chain
+    length they cover, until no new pair turns up; loops end that way too.
+    """
+    ensure_checkpoint_dir(nodes.sparkSession)
+    known = nodes.select(F.col(key).alias("top")).where("top IS NOT NULL").distinct()
+    steps = nodes.select(F.col(parent).alias("top"), F.col(key).alias("member")).join(known, "top", "left_semi")
+    pairs = known.select("top", F.col("top").alias("member")).union(steps).distinct().checkpoint()
+    count, before = pairs.count(), -1
+    while count != before:
+        lower = pairs.select(F.col("top").alias("member"), F.col("member").alias("below"))
+        pairs = pairs.join(lower, "member").select("top", F.col("below").alias("member")).distinct().checkpoint()
+        count, before = pairs.count(), count
+    return pairs

@@ -10,7 +10,8 @@ import os
 import duckdb
 
 TABLES = [
-    "fact_reseller_sales", "fact_product_inventory", "fact_survey_response", "dim_customer",
+    "fact_reseller_sales", "fact_internet_sales", "fact_call_center", "fact_product_inventory",
+    "fact_survey_response", "dim_customer",
     "dim_product", "dim_product_subcategory", "dim_product_category", "dim_geography",
     "dim_reseller", "dim_employee", "dim_promotion", "dim_date", "nation", "region",
 ]
@@ -36,7 +37,7 @@ def _norm(v):
             return (2, "nan")
         return (2, f"{v:.6g}")
     if isinstance(v, decimal.Decimal):
-        return (2, f"{float(v):.6g}") if v != v.to_integral_value() or abs(v) > 10**15 else (2, str(int(v)))
+        return (2, str(int(v)) if v == v.to_integral_value() else format(v.normalize(), "f"))
     if isinstance(v, int):
         return (2, str(v))
     if isinstance(v, dt.datetime):
