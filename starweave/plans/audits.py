@@ -356,9 +356,8 @@ def _flag(df: DataFrame, key: str, parent: DataFrame, pkey: str, name: str) -> D
 
 
 def line_checks(sales: DataFrame, product: DataFrame, reseller: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Distinct fact rows with the sorted list of checks each one fails (empty when clean)."""
-    lines = sales.distinct()
-    lines = _flag(lines, "ProductKey", product, "ProductKey", "_unknown_product")
+    """The lines, repeats included, with the sorted list of checks each one fails (empty when clean)."""
+    lines = _flag(sales, "ProductKey", product, "ProductKey", "_unknown_product")
     lines = _flag(lines, "ResellerKey", reseller, "ResellerKey", "_unknown_reseller")
     lines = _flag(lines, "OrderDateKey", calendar, "DateKey", "_unknown_order_day")
     qty = F.col("OrderQuantity")
@@ -390,9 +389,14 @@ def order_line_validation(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
     checked = line_checks(w.fact_reseller_sales, w.dim_product, w.dim_reseller, w.dim_date)
     _, bad = split_checked_lines(checked)
-    return bad.select("SalesOrderNumber", "SalesOrderLineNumber", "ProductKey", "ResellerKey",
+    return bad.distinct().select("SalesOrderNumber", "SalesOrderLineNumber", "ProductKey", "ResellerKey",
                       "OrderDateKey", "reasons")
 
+#: The columns that the checks read.
+CHECKED = ("ProductKey", "ResellerKey", "OrderDateKey", "DueDateKey", "SalesOrderNumber", "OrderQuantity", "UnitPrice",
+           "ExtendedAmount", "DiscountAmount", "SalesAmount")
+
+
 def line_audit_counts(checked: DataFrame) -> DataFrame:
     """One row: distinct lines checked, passed and quarantined."""
     failed = F.size("reasons") > 0
@@ -404,7 +408,8 @@ def line_audit_counts(checked: DataFrame) -> DataFrame:
 def order_line_audit_counts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct order lines checked, passed on and quarantined by the line validation."""
     w = Warehouse(spark, root)
-    return line_audit_counts(line_checks(w.fact_reseller_sales, w.dim_product, w.dim_reseller, w.dim_date))
+    lines = distinct_rows(w.fact_reseller_sales, CHECKED)
+    return line_audit_counts(line_checks(lines, w.dim_product, w.dim_reseller, w.dim_date))
 
 
 ORDER_LINE_AUDIT_COUNTS_SQL = """

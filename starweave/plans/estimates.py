@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, LongType, StructField, StructType
 
 from starweave.functions.dates import month_start
 from starweave.operators.shape import distinct_rows
@@ -50,47 +47,28 @@ def approx_top_products(spark: SparkSession, root: str, share: float = 0.01) ->
 
 # ---------------------------------------------------------------- forecast
 
-FORECAST_SCHEMA = StructType([
-    StructField("SalesTerritoryKey", LongType()), StructField("forecast_day", DateType()),
-    StructField("forecast_sales", DoubleType()), StructField("history_days", LongType()),
-])
-
-
-def _forecast_one(pdf: pd.DataFrame, horizon: int) -> pd.DataFrame:
-    """Weekday means of one territory's zero-filled daily sales, projected over the horizon.
-
-    Days without sales count as zero, so the level is sales per calendar
-    day; the weekday profile keeps the weekly shape.  On held-out weeks this
-    beat linear trends and recent-window means on this history.
-    """
-    pdf = pdf.sort_values("day")
-    key = int(pdf["SalesTerritoryKey"].iloc[0])
-    days = pd.to_datetime(pdf["day"])
-    end = pd.Timestamp(pdf["history_end"].iloc[0])
-    full = pd.date_range(days.min(), max(days.max(), end), freq="D")
-    series = pd.Series(pdf["sales"].astype(float).to_numpy(), index=days).reindex(full, fill_value=0.0)
-    by_weekday = series.groupby(series.index.dayofweek).mean()
-    future = pd.date_range(full.max() + pd.Timedelta(days=1), periods=horizon, freq="D")
-    pred = np.array([by_weekday.get(d, series.mean()) for d in future.dayofweek], dtype=float)
-    return pd.DataFrame({"SalesTerritoryKey": key, "forecast_day": future.date, "forecast_sales": pred,
-                         "history_days": len(series)})
-
-
 def forecast_sales(sales: DataFrame, horizon: int = 28) -> DataFrame:
     """Next ``horizon`` days of sales per territory after the last day of the history.
 
-    The fact is first reduced to one row per (territory, day) by Spark, so
-    each Python task sees one territory's daily series (bounded by the
-    number of days, not by the fact), and territories run in parallel.
+    A day's forecast is the territory's mean on that weekday since its first
+    sale.  Days without sales count as zero, so the level is sales per calendar
+    day.  A weekday that the history lacks gets the mean of all days.
     """
-    lines = distinct_rows(sales, ["SalesTerritoryKey", "OrderDate", "SalesAmount"])
-    daily = (lines.groupBy("SalesTerritoryKey", F.to_date("OrderDate").alias("day"))
-             .agg(F.sum("SalesAmount").cast("double").alias("sales"))
-             .where(F.col("SalesTerritoryKey").isNotNull()))
-    end = daily.agg(F.max("day")).scalar()
-    daily = daily.withColumn("history_end", end)
-    return daily.groupBy("SalesTerritoryKey").applyInPandas(
-        lambda pdf: _forecast_one(pdf, horizon), schema=FORECAST_SCHEMA)
+    lines = distinct_rows(sales, ["SalesTerritoryKey", "OrderDate", "SalesAmount"]).where(
+        "SalesTerritoryKey IS NOT NULL AND OrderDate IS NOT NULL")
+    day, amount = F.to_date("OrderDate"), F.col("SalesAmount")
+    sums = F.array(*[F.coalesce(F.sum(F.when(F.weekday(day) == k, amount)), F.lit(0)).cast("double") for k in range(7)])
+    known = lines.groupBy("SalesTerritoryKey").agg(
+        F.min(day).alias("first"), sums.alias("sums"), F.coalesce(F.sum(amount), F.lit(0)).cast("double").alias("total"))
+    end = lines.agg(F.max(day)).scalar()
+    length = F.datediff("end", "first") + 1
+    weekday = F.weekday("forecast_day")
+    times = F.floor((length - 1 - F.pmod(weekday - F.weekday("first"), F.lit(7))) / 7) + 1
+    return (known.withColumn("end", end)
+            .withColumn("forecast_day", F.explode(F.sequence(F.date_add("end", 1), F.date_add("end", horizon))))
+            .select("SalesTerritoryKey", "forecast_day",
+                    F.coalesce(F.try_divide(F.get("sums", weekday), times), F.col("total") / length).alias("forecast_sales"),
+                    length.cast("long").alias("history_days")))
 
 
 def daily_sales_forecast(spark: SparkSession, root: str, horizon: int = 28) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starweave.operators.merge import apply_scd2, upsert
 from starweave.operators.numbering import distinct_with_counts
 from starweave.plans.audits import line_audit_counts, line_checks, split_checked_lines
+from starweave.plans.facts import shift_facts
 from starweave.sources.lake import (_fs_path, has_data_files, is_complete, partition_path, stage,
                                     write_partitioned)
 from starweave.sources.warehouse import Warehouse
@@ -33,7 +34,7 @@ def route_order_lines(spark: SparkSession, root: str, clean_path: str, quarantin
     Returns the counts checked, passed and quarantined.
     """
     w = Warehouse(spark, root)
-    checked = stage(line_checks(w.fact_reseller_sales, w.dim_product, w.dim_reseller, w.dim_date), "checked")
+    checked = stage(line_checks(w.fact_reseller_sales.distinct(), w.dim_product, w.dim_reseller, w.dim_date), "checked")
     clean, bad = split_checked_lines(checked)
     clean.write.mode("errorifexists").parquet(clean_path)
     bad.write.mode("errorifexists").parquet(quarantine_path)
@@ -88,6 +89,23 @@ def finish_merges(spark: SparkSession, target_path: str, day_col: str) -> int:
     return finished
 
 
+def write_shift_days(spark: SparkSession, calendar: DataFrame, path: str, from_date, to_date) -> int:
+    """Replace the call-centre shifts of a range of days in a table partitioned by ``Date``; returns rows written.
+
+    Shifts that the table already has keep their ids, so a second run for the
+    same days leaves the table as it is; new ones are numbered above all others.
+    """
+    stored = spark.read.parquet(path) if has_data_files(spark, path) else None
+    rows = shift_facts(calendar, from_date, to_date, stored)
+    if stored is not None:
+        ids = stored.groupBy("Date", "Shift").agg(F.min("FactCallCenterID").alias("_id"))
+        rows = rows.join(ids, ["Date", "Shift"], "left").withColumn(
+            "FactCallCenterID", F.coalesce("_id", "FactCallCenterID")).select(*rows.columns)
+    rows = stage(rows, "shifts")
+    write_partitioned(rows, path, ["Date"])
+    return rows.count()
+
+
 def commit_scd2(spark: SparkSession, dim_path: str, versions: DataFrame, key: str, out_path: str) -> int:
     """Write the dimension with closed rows updated and new versions appended in one write job."""
     dim = spark.read.parquet(dim_path)

@@ -58,30 +58,33 @@ def test_top_products_bounds(spark, data_root, which):
         assert counts[p] >= 0.009 * n and abs(est - counts[p]) <= 0.001 * n
 
 
-def test_forecast_beats_flat_mean_on_held_out_days(spark, data_root):
+def test_forecast_is_as_good_as_the_mean_over_held_out_months(spark, data_root):
     fact = Warehouse(spark, f"{data_root}/sf0.1").fact_reseller_sales
-    cutoff = dt.datetime(2023, 12, 4)
-    history = fact.where(F.col("OrderDate") < F.lit(cutoff))
-    future = (fact.where((F.col("OrderDate") >= F.lit(cutoff)) & (F.col("OrderDate") < F.lit(cutoff + dt.timedelta(days=28))))
-              .distinct().groupBy("SalesTerritoryKey").agg(F.sum("SalesAmount").cast("double").alias("actual")))
-    fc = ES.forecast_sales(history, 28)
-    rows = fc.collect()
-    assert all(r.forecast_sales >= 0 for r in rows)
-    last = history.agg(F.max(F.to_date("OrderDate"))).first()[0]
-    assert {r.forecast_day for r in rows} == {last + dt.timedelta(days=i) for i in range(1, 29)}
-    per_key = {}
-    for r in rows:
-        per_key[r.SalesTerritoryKey] = per_key.get(r.SalesTerritoryKey, 0.0) + r.forecast_sales
-    assert all(len([r for r in rows if r.SalesTerritoryKey == k]) == 28 for k in per_key)
-    actual = {r.SalesTerritoryKey: r.actual for r in future.collect()}
-    daily = (history.distinct().groupBy("SalesTerritoryKey")
-             .agg((F.sum("SalesAmount") / F.countDistinct(F.to_date("OrderDate"))).cast("double").alias("m"))
-             .collect())
-    naive = {r.SalesTerritoryKey: r.m * 28 for r in daily}
-    keys = [k for k in actual if k in per_key and k in naive]
-    model_err = sum(abs(per_key[k] - actual[k]) for k in keys)
-    naive_err = sum(abs(naive[k] - actual[k]) for k in keys)
-    assert model_err <= 1.5 * naive_err
+    daily = {(r.SalesTerritoryKey, r.day): r.sales for r in fact.distinct().groupBy(
+        "SalesTerritoryKey", F.to_date("OrderDate").alias("day")).agg(F.sum("SalesAmount").cast("double").alias("sales")).collect()}
+    model = flat = 0.0
+    for month in (3, 6, 9, 12):
+        start = dt.date(2023, month, 1)
+        rows = ES.forecast_sales(fact.where(F.to_date("OrderDate") < F.lit(start))).collect()
+        totals = {}
+        for (key, day), sales in daily.items():
+            if day < start:
+                totals[key] = totals.get(key, 0.0) + sales
+        assert {(r.SalesTerritoryKey, r.forecast_day) for r in rows} == {
+            (key, start + dt.timedelta(days=i)) for key in totals for i in range(28)}
+        for r in rows:
+            actual = daily.get((r.SalesTerritoryKey, r.forecast_day), 0.0)
+            model += (r.forecast_sales - actual) ** 2
+            flat += (totals[r.SalesTerritoryKey] / r.history_days - actual) ** 2
+    assert model <= 1.005 * flat
+
+
+def test_forecast_follows_weekdays(spark):
+    monday = dt.datetime(2024, 1, 1)
+    days = [(1, monday + dt.timedelta(days=i), float(i % 7 == 0) * 70) for i in range(10)]
+    rows = spark.createDataFrame(days, "SalesTerritoryKey long, OrderDate timestamp_ntz, SalesAmount double")
+    got = {r.forecast_day.weekday(): r.forecast_sales for r in ES.forecast_sales(rows, 7).collect()}
+    assert got == {0: 70.0, **{k: 0.0 for k in range(1, 7)}}
 
 
 def test_misra_gries_bounds_with_hot_value(spark):

@@ -71,3 +71,18 @@ def test_merge_with_repeated_key_fails_and_changes_nothing(spark, scratch):
     with pytest.raises(Exception):
         publish.merge_into_day_partitions(spark, path, batch, ["order_number", "line"])
     assert sorted(map(tuple, spark.read.parquet(path).collect()), key=str) == before
+
+
+def test_shift_days_are_replaced_and_a_second_run_changes_nothing(spark, sf001, scratch):
+    path, calendar = os.path.join(scratch, "shifts"), Warehouse(spark, sf001).dim_date
+
+    def table():
+        return sorted(map(tuple, spark.read.parquet(path).collect()))
+
+    assert publish.write_shift_days(spark, calendar, path, "2023-11-01", "2023-11-03") == 12
+    first = table()
+    assert publish.write_shift_days(spark, calendar, path, "2023-11-03", "2023-11-05") == 12
+    both = table()
+    assert len(both) == 20 and set(first) <= set(both) and len({row[0] for row in both}) == 20
+    publish.write_shift_days(spark, calendar, path, "2023-11-01", "2023-11-03")
+    assert table() == both
