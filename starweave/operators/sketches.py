@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,44 +23,17 @@ def approx_quantiles(df: DataFrame, group: Sequence[str], col: str, quantiles: S
     return df.groupBy(*group).agg(qs.alias("_q"))
 
 
-FREQUENT_ITEMS_K = 2000
+#: Counters of the summary behind ``frequent_over_share``: counts are off by less than a thousandth of all rows.
+TRACKED_ITEMS = 20_000
 
 
-def _misra_gries(counts: pd.Series, k: int) -> pd.Series:
-    """Keep at most ``k`` counters: subtract the (k+1)-th largest count and drop what falls to zero."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
+def frequent_over_share(df: DataFrame, col: str, share: float, tracked: int = TRACKED_ITEMS) -> DataFrame:
+    """Values carrying at least ``share`` of all rows, and none below nine tenths of it, with estimated counts.
 
-
-def frequent_items(df: DataFrame, col: str, k: int = FREQUENT_ITEMS_K) -> DataFrame:
-    """Misra-Gries summary of ``col``: (value, estimate) with estimate in [count - n/(k+1), count].
-
-    Each task folds its Arrow batches into at most ``k`` counters (memory
-    bounded by k plus one batch), emits them, and Spark sums the per-task
-    summaries by value; summed Misra-Gries summaries keep the n/(k+1) bound.
-    Nulls are not counted.
+    ``share`` must be a hundredth or more.  Nulls count as rows but are never returned.
     """
-    field = df.schema[col]
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch[col].dropna().value_counts()
-            counters = _misra_gries(counters.add(counts, fill_value=0).astype("int64"), k)
-        yield pd.DataFrame({col: counters.index, "estimate": counters.to_numpy(dtype="int64")})
-
-    schema = f"`{col}` {field.dataType.simpleString()}, estimate bigint"
-    partial = df.select(col).mapInPandas(summarise, schema)
-    return partial.groupBy(col).agg(F.sum("estimate").cast("long").alias("estimate"))
-
-
-def frequent_over_share(df: DataFrame, col: str, share: float, k: int = FREQUENT_ITEMS_K) -> DataFrame:
-    """Values carrying at least ``share`` of all rows (and none below share - 2/(k+1)),
-    with estimates within n/(k+1) of their counts."""
-    total = df.agg(F.count(F.lit(1)).cast("double")).scalar()
-    summary = frequent_items(df, col, k)
-    cut = F.lit(float(share)) * total - total / F.lit(float(k + 1))
-    return summary.where(F.col("estimate") >= cut)
+    most = int(1 / (0.9 * share)) + 1
+    total = df.agg(F.count("*")).scalar()
+    summary = df.where(F.col(col).isNotNull()).agg(F.expr(f"approx_top_k(`{col}`, {most}, {tracked})").alias("top"))
+    return (summary.select(F.inline("top")).toDF(col, "estimate")
+            .where(F.col("estimate") >= F.lit(0.95 * share) * total))

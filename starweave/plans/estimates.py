@@ -37,8 +37,8 @@ def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_products(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
     """Products carrying at least one percent of all order lines, with estimated line counts.
 
-    A Misra-Gries summary with 2,000 counters per task: estimates undercount
-    by at most n/2001, so every product at 1% or more is returned and none
+    Spark's summary of frequent items has a fixed size: counts are off by less
+    than 0.1% of all lines, so every product at 1% or more is returned and none
     under 0.9%.
     """
     sales = Warehouse(spark, root).fact_reseller_sales

@@ -4,6 +4,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from starweave.operators.sketches import frequent_over_share
 from starweave.plans import estimates as ES
 from starweave.sources.warehouse import Warehouse
 
@@ -87,13 +88,8 @@ def test_forecast_follows_weekdays(spark):
     assert got == {0: 70.0, **{k: 0.0 for k in range(1, 7)}}
 
 
-def test_misra_gries_bounds_with_hot_value(spark):
-    from starweave.operators.sketches import frequent_items
-    rows = spark.range(60000).select(
-        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 5000).cast("long").alias("v"))
-    exact = {r.v: r.c for r in rows.groupBy("v").agg(F.count("*").alias("c")).collect()}
-    got = {r.v: r.estimate for r in frequent_items(rows.repartition(6), "v", k=50).collect()}
-    n = 60000
-    for v, est in got.items():
-        assert exact[v] - n / 51 <= est <= exact[v]
-    assert got[7] >= exact[7] - n / 51
+def test_frequent_values_among_many_rare_ones(spark):
+    rows = spark.range(60000).select(F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 100 != 1, F.col("id") + 100).alias("v"))
+    got = {r.v: r.estimate for r in frequent_over_share(rows.repartition(6), "v", 0.01).collect()}
+    assert set(got) == {7} and abs(got[7] - 20000) <= 60
+    assert frequent_over_share(rows.limit(0), "v", 0.01).collect() == []
