@@ -26,8 +26,8 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.llm.components import connected_components
 from starweave.llm.tokens import group_starts, mix, text_bytes, window_hashes, word_hashes
+from starweave.operators.graph import connected_components
 
 FLUSH = 2_000_000
 #: Elements that one comparison task holds; a small set counts as LEAST elements.
@@ -247,10 +247,17 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 90, id_col
 
 def keep_representatives(docs: DataFrame, words: int = 5, percent: int = 90, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
-    """The documents, with all their columns, without those that link to one with a smaller id."""
+    """The documents, with all their columns, without those that link to one with a smaller id.
+
+    Rows with the same id and text count once.  Rows without an id, and empty
+    and null texts under different ids, all stay.
+    """
     groups = similar_documents(docs, words, percent, id_col, text_col)
     copies = groups.where(F.col("component_id") < F.col(id_col)).select(id_col).distinct()
-    return docs.join(copies, id_col, "left_anti").select(*docs.columns)
+    left = docs.join(copies, id_col, "left_anti").select(*docs.columns)
+    repeated = docs.groupBy(id_col).agg(F.count("*").alias("n")).where("n > 1").select(id_col)
+    once = left.join(repeated, id_col, "left_semi").select(*docs.columns).dropDuplicates([id_col, text_col])
+    return left.join(repeated, id_col, "left_anti").select(*docs.columns).unionByName(once)
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:

@@ -103,7 +103,10 @@ def fit_rates(cells: DataFrame, targets: dict[str, float], iterations: int = ITE
 
 
 def with_domains(docs: DataFrame, labels: DataFrame, text_col: str = "text") -> DataFrame:
-    """The documents with ``n_words`` and ``domains``, their probabilities; empty and null texts count as one word."""
+    """The documents with ``n_words`` and ``domains``, their probabilities; empty and null texts count as one word.
+
+    Columns of these names are replaced.
+    """
     found = learn_domains(docs, labels)(F.col(text_col))
     kept = [c for c in docs.columns if c not in ("n_words", "domains")]
     return docs.select(*kept, found.alias("_found")).select(*kept, "_found.*")
@@ -113,23 +116,28 @@ def with_rates(found: DataFrame, targets: dict[str, float] | None = None) -> Dat
     """Add ``rate`` and ``copies`` to documents with domains.
 
     ``copies`` is the rate rounded up or down by a hash of the row, so that its
-    mean is the rate.
+    mean is the rate.  Columns of these names are replaced.
     """
+    found = found.drop("rate", "copies")
     found = found.withColumn("_cell", F.transform("domains", lambda p: F.round(p * GRID).cast("int")))
     rates = fit_rates(found.groupBy(F.col("_cell").alias("cell")).agg(F.sum("n_words").alias("n_words")),
                       targets or TARGETS)
     draw = F.pmod(F.xxhash64(*found.columns), F.lit(1_000_000)) / 1_000_000
     copies = (F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("int")).cast("int")
     # At most (GRID + 1) ** 3 cells exist, so their rates fit every task.
-    return (found.join(F.broadcast(rates), F.col("_cell") == F.col("cell"))
-            .withColumn("copies", copies).drop("_cell", "cell"))
+    return (found.join(F.broadcast(rates.toDF("_of", "rate")), F.col("_cell") == F.col("_of"))
+            .withColumn("copies", copies).drop("_cell", "_of"))
 
 
 def mix_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:
-    """The documents, each as often as its rate says, with their own columns."""
-    mixed = with_rates(with_domains(docs, labels).checkpoint(), targets)
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.greatest("copies", F.lit(1))))).where(
-        "copies > 0").select(*docs.columns)
+    """The documents, each as often as its rate says, with their own columns, whatever those are called.
+
+    Empty and null texts are documents of one word; an empty table stays empty.
+    """
+    found = learn_domains(docs, labels)(F.col("text"))
+    packed = docs.select(F.struct(*docs.columns).alias("_doc"), found.alias("_found")).select("_doc", "_found.*")
+    mixed = with_rates(packed.checkpoint(), targets).where("copies > 0")
+    return mixed.select("_doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("_doc.*")
 
 
 def document_rates(spark: SparkSession, root: str) -> DataFrame:
