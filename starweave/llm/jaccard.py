@@ -256,6 +256,8 @@ def keep_representatives(docs: DataFrame, words: int = 5, percent: int = 90, id_
     copies = groups.where(F.col("component_id") < F.col(id_col)).select(id_col).distinct()
     left = docs.join(copies, id_col, "left_anti").select(*docs.columns)
     repeated = docs.groupBy(id_col).agg(F.count("*").alias("n")).where("n > 1").select(id_col)
+    if repeated.isEmpty():  # spares the texts a second pass
+        return left
     once = left.join(repeated, id_col, "left_semi").select(*docs.columns).dropDuplicates([id_col, text_col])
     return left.join(repeated, id_col, "left_anti").select(*docs.columns).unionByName(once)
 
