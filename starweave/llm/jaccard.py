@@ -7,8 +7,12 @@ of them the sets differ in at most one of its three second-level partitions;
 the signatures of a set are all pairs of second-level partitions, so two linked
 sets always share one.
 
-Documents that share signatures form candidate groups.  Each group is compared
-exactly, once per distinct set, and only links that join its members are kept.
+Unrelated sets share signatures too, of partitions in which both have nothing or
+one common line.  Sets that share a signature are therefore checked there: their
+elements are counted in buckets, and the sum of the differences is at most the
+number of elements in which they differ, so no link is lost.  Sets that pass
+form candidate groups.  Each group is compared exactly, once per distinct set,
+and only links that join its members are kept.
 Groups too large for one task are cut into blocks and compared block against
 block.
 """
@@ -34,6 +38,8 @@ FLUSH = 2_000_000
 TASK_ELEMENTS, LEAST = 1 << 20, 512
 #: Elements that more sets than this have are compared as matrix columns.
 COMMON = 64
+#: Buckets in which a set's elements are counted.
+BUCKETS = 256
 _PAIR = "a long, b long"
 
 
@@ -81,70 +87,112 @@ class PartEnum:
         return np.concatenate(out)
 
 
+def _digest(elements: np.ndarray) -> bytes:
+    return hashlib.blake2b(elements.tobytes(), digest_size=16).digest()
+
+
+def bucket_counts(elements: np.ndarray) -> np.ndarray:
+    """How many elements fall into each bucket, at most 255."""
+    return np.minimum(np.bincount((elements >> np.uint64(56)).astype(np.int64), minlength=BUCKETS), 255).astype(np.uint8)
+
+
 def _profiles(words: int):
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = shingle_sets(text_bytes(batch["_text"]), words)
             yield pa.RecordBatch.from_arrays([
                 batch["_id"], pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
-                         pa.binary())], names=["_id", "n_shingles", "digest"])
+                pa.array([_digest(s) if len(s) else None for s in sets], pa.binary()),
+                pa.array([bucket_counts(s).tobytes() if len(s) else None for s in sets], pa.binary())],
+                names=["_id", "n_shingles", "digest", "buckets"])
 
     return profile
 
 
-def _stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys with their smallest id, and the distinct pairs of any other id with that one."""
-    order = np.argsort(keys, kind="stable")
-    keys, ids = keys[order], ids[order]
-    first = group_starts(keys)
-    if not len(first):
-        return keys, ids, ids, ids
-    smallest = np.minimum.reduceat(ids, first)
-    hubs = np.repeat(smallest, np.diff(np.append(first, len(keys))))
-    pairs = np.unique(np.stack([hubs, ids], axis=1)[hubs != ids], axis=0)
-    return keys[first], smallest, pairs[:, 0], pairs[:, 1]
+def _name(digest: bytes) -> int:
+    return int.from_bytes(digest[:8], "big", signed=True)
 
 
 def _signature_rows(words: int, percent: int):
-    """Rows (key, a, b): a signature with its document a, or with b a pair that this task has found."""
-    def rows(keys: list[np.ndarray], ids: list[int]) -> pa.RecordBatch:
-        owners = np.repeat(np.array(ids, dtype=np.int64), [len(k) for k in keys])
-        distinct, smallest, hubs, others = _stars(np.concatenate(keys), owners)
-        none = np.concatenate([np.ones(len(distinct), dtype=bool), np.zeros(len(hubs), dtype=bool)])
-        return pa.RecordBatch.from_arrays([
-            pa.array(np.concatenate([distinct.view(np.int64), others])), pa.array(np.concatenate([smallest, hubs])),
-            pa.array(np.concatenate([smallest, others]), mask=none)], names=["key", "a", "b"])
+    """Rows (key, name): each signature of each set, equal sets of a task once."""
+    def rows(keys: dict[int, np.ndarray]) -> pa.RecordBatch:
+        names = np.repeat(np.array(list(keys), dtype=np.int64), [len(k) for k in keys.values()])
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(list(keys.values())).view(np.int64)), pa.array(names)],
+                                          names=["key", "name"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scheme, keys, ids, held = PartEnum(percent), [], [], 0
+        scheme, keys, held = PartEnum(percent), {}, 0
         for batch in batches:
-            for name, elements in zip(batch["_id"].to_pylist(), shingle_sets(text_bytes(batch["_text"]), words)):
-                if len(elements) and name is not None:
-                    keys.append(scheme.signatures(elements))
-                    ids.append(name)
-                    held += len(keys[-1])
+            batch = batch.filter(pa.compute.is_valid(batch["_id"]))
+            for elements in shingle_sets(text_bytes(batch["_text"]), words):
+                if len(elements) and (name := _name(_digest(elements))) not in keys:
+                    keys[name] = scheme.signatures(elements)
+                    held += len(keys[name])
                 if held >= FLUSH:
-                    yield rows(keys, ids)
-                    keys, ids, held = [], [], 0
+                    yield rows(keys)
+                    keys, held = {}, 0
         if keys:
-            yield rows(keys, ids)
+            yield rows(keys)
 
     return run
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of documents that share a signature, as stars around the smallest; found pairs pass."""
-    keys, ids = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+    """Rows (meeting, name) of sets that share a signature; signatures that the same sets share are one meeting."""
+    keys, names = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
     for batch in batches:
-        found = batch.filter(pa.compute.is_valid(batch["b"]))
-        if found.num_rows:
-            yield found.select(["a", "b"])
-        batch = batch.filter(pa.compute.is_null(batch["b"]))
         keys.append(batch["key"].to_numpy())
-        ids.append(batch["a"].to_numpy())
-    _, _, hubs, others = _stars(np.concatenate(keys), np.concatenate(ids))
-    yield pa.RecordBatch.from_arrays([pa.array(hubs), pa.array(others)], names=["a", "b"])
+        names.append(batch["name"].to_numpy())
+    keys, names = np.concatenate(keys), np.concatenate(names)
+    order = np.lexsort((names, keys))
+    keys, names = keys[order], names[order]
+    new = np.ones(len(keys), dtype=bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (names[1:] != names[:-1])
+    keys, names = keys[new], names[new]
+    first = group_starts(keys)
+    if len(first):
+        counts = np.diff(np.append(first, len(keys)))
+        meetings = np.add.reduceat(mix(names.view(np.uint64)), first)
+        chosen = np.zeros(len(first), dtype=bool)
+        chosen[np.unique(meetings, return_index=True)[1]] = True
+        rows = np.repeat(chosen & (counts > 1), counts)
+        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(meetings.view(np.int64), counts)[rows]), pa.array(names[rows])],
+                                         names=["meeting", "name"])
+
+
+def near_pairs(sizes: np.ndarray, buckets: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Pairs that join all positions between which the bucket counts allow a link, directly or over others."""
+    pairs, left = [], np.arange(len(sizes))
+    while len(left) > 1:
+        hub, left = left[0], left[1:]
+        reached = [hub]
+        while reached and len(left):
+            one = reached.pop()
+            differ = np.abs(buckets[left].astype(np.int16) - buckets[one]).sum(axis=1, dtype=np.int64)
+            near = differ * (100 + percent) <= (sizes[left] + sizes[one]) * (100 - percent)
+            pairs += [(hub, other) for other in left[near].tolist()]
+            reached += left[near].tolist()
+            left = left[~near]
+    return pairs
+
+
+def _near(percent: int):
+    """Pairs of sets that meet and may link."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [batch for batch in batches if batch.num_rows]
+        if not held:
+            return
+        table = pa.Table.from_batches(held)
+        meetings, names, sizes = (table[c].to_numpy() for c in ("meeting", "first_id", "n"))
+        buckets = np.frombuffer(b"".join(table["buckets"].to_pylist()), dtype=np.uint8).reshape(-1, BUCKETS)
+        order = np.argsort(meetings, kind="stable")
+        first = group_starts(meetings[order])
+        found = {(int(names[own[i]]), int(names[own[j]])) for own in np.split(order, first[1:])
+                 for i, j in near_pairs(sizes[own], buckets[own], percent)}
+        yield pa.RecordBatch.from_arrays([pa.array([p[0] for p in found], pa.int64()),
+                                          pa.array([p[1] for p in found], pa.int64())], names=["a", "b"])
+
+    return run
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -201,7 +249,7 @@ def _compare(words: int, percent: int):
     return compare
 
 
-def similar_documents(docs: DataFrame, words: int = 5, percent: int = 90, id_col: str = "doc_id",
+def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """Group documents whose shingle sets link: 100 * intersection >= ``percent`` * union.
 
@@ -212,13 +260,16 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 90, id_col
     between different sets is found; equal sets are compared once.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).cast("binary").alias("_text"))
-    profiles = rows.mapInArrow(_profiles(words), "_id long, n_shingles long, digest binary").checkpoint()
-    candidates = (rows.mapInArrow(_signature_rows(words, percent), "key long, a long, b long")
-                  .repartition("key").mapInArrow(_meet, _PAIR))
+    profiles = rows.mapInArrow(_profiles(words), "_id long, n_shingles long, digest binary, buckets binary").checkpoint()
+    distinct = profiles.where("_id IS NOT NULL AND digest IS NOT NULL").groupBy("digest").agg(
+        F.min("_id").alias("first_id"), F.max("n_shingles").alias("n"), F.first("buckets").alias("buckets")).checkpoint()
+    meetings = (rows.mapInArrow(_signature_rows(words, percent), "key long, name long")
+                .repartition("key").mapInArrow(_meet, "meeting long, name long").distinct())
+    name = F.conv(F.hex(F.substring("digest", 1, 8)), 16, -10).cast("long")
+    candidates = (meetings.join(distinct.withColumn("name", name), "name").select("meeting", "first_id", "n", "buckets")
+                  .repartition("meeting").mapInArrow(_near(percent), _PAIR))
     groups = connected_components(candidates)
 
-    distinct = profiles.where("_id IS NOT NULL AND digest IS NOT NULL").groupBy("digest").agg(
-        F.min("_id").alias("first_id"), F.max("n_shingles").alias("n"))
     members = distinct.join(groups, distinct.first_id == groups.node).select(
         "first_id", "component", F.greatest("n", F.lit(LEAST)).alias("n")).checkpoint()
     sizes = members.groupBy("component").agg(F.count("*").alias("sets"), F.sum("n").alias("elements")).where("sets > 1")
@@ -245,7 +296,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 90, id_col
                     F.when(F.col("_id").isNotNull(), F.coalesce("found", "_id")).alias("component_id")))
 
 
-def keep_representatives(docs: DataFrame, words: int = 5, percent: int = 90, id_col: str = "doc_id",
+def keep_representatives(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
     """The documents, with all their columns, without those that link to one with a smaller id.
 

@@ -89,6 +89,15 @@ def test_large_groups_compare_like_small_ones():
             assert labels[i] == labels[j]
 
 
+def test_copies_with_a_tenth_of_their_shingles_changed_are_near_duplicates(spark):
+    draw = random.Random(8)
+    words = [f"w{draw.randrange(10**6)}" for _ in range(400)]
+    edited = ["changed" if i % 50 == 25 else word for i, word in enumerate(words)]
+    other = [f"w{draw.randrange(10**6)}" for _ in range(400)]
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate((words, edited, other))], "doc_id long, text string")
+    assert {r.doc_id for r in jaccard.keep_representatives(frame).collect()} == {0, 2}
+
+
 def test_leaks_are_found_in_spite_of_edits(spark):
     draw = random.Random(2)
     vocabulary = [f"v{i}" for i in range(3000)]
