@@ -3,8 +3,8 @@
 A naive Bayes classifier over binned text statistics, learned from the labelled
 table, gives every document a probability for each domain (good, poor and toxic).
 Projected gradient descent on least squares then finds nonnegative rates, at which
-the expected words of each domain meet their targets; a rate is how many times a
-document is used.
+the mixture has all words of the wanted domain and no more than the allowed share
+of the others; a rate is how many times a document is used.
 
 Probabilities are rounded to steps of 1 / ``GRID``, so documents fall into a
 bounded number of cells.  Documents in a cell share their gradient and so their
@@ -22,8 +22,9 @@ from starweave.llm.labelled import MAX_LABELLED, labelled_statistics
 from starweave.llm.statistics import MEASURES, bind, text_statistics
 
 DOMAINS = ("good", "poor", "toxic")
-#: Shares of all words in the mixture.  Labels are noisy, so that clean text too has a small share of the other domains.
+#: Shares of all words in the mixture; those of domains other than ``WANTED`` are upper bounds.
 TARGETS = {"good": 0.94, "poor": 0.01, "toxic": 0.05}
+WANTED = "good"
 GRID = 20
 ITERATIONS = 40
 #: Bin edges of each measure; flagged words and symbols tell most.
@@ -73,17 +74,23 @@ def learn_domains(docs: DataFrame, labels: DataFrame, most_labelled: int = MAX_L
 def fit_rates(cells: DataFrame, targets: dict[str, float], iterations: int = ITERATIONS) -> DataFrame:
     """Rates (cell, rate) for cells with ``n_words``, by projected gradient descent from a rate of one.
 
-    Minimises the squared differences between the domains' expected words and
-    their targets, each relative to the words the domain has, so that a step
-    length of one is safe.  The mixture is as long as it can be without using a
-    wanted domain more than once.
+    The words of the domain ``WANTED`` set the length of the mixture, the other
+    targets are upper bounds.  Minimises the squared differences between expected
+    words and target, or words above the bound, each relative to the words the
+    domain has, so that a step length of one is safe.  Noisy labels give clean
+    text a share of the other domains too; a bound is never below what the
+    documents that are most probably wanted hold, so these stay.
     """
     names = list(targets)
     wanted = [targets[name] / sum(targets.values()) for name in names]
     share = [F.get("cell", F.lit(k)) / GRID for k in range(len(names))]
     cells = cells.withColumn("rate", F.lit(1.0)).checkpoint()
     present = cells.agg(*[F.coalesce(F.sum(F.col("n_words") * p), F.lit(0.0)) for p in share]).first()
-    total = min((has / part for has, part in zip(present, wanted) if has > 0 and part > 0), default=0.0)
+    main = names.index(WANTED)
+    total = present[main] / wanted[main] if wanted[main] > 0 else 0.0
+    clean = cells.where(share[main] >= F.greatest(*share)).agg(
+        *[F.coalesce(F.sum(F.col("n_words") * p), F.lit(0.0)) for p in share]).first()
+    aims = [part * total if k == main else max(part * total, clean[k]) for k, part in enumerate(wanted)]
     past: list[list[float]] = []
 
     def moved(rate: Column, steps: list[list[float]]) -> Column:
@@ -95,7 +102,8 @@ def fit_rates(cells: DataFrame, targets: dict[str, float], iterations: int = ITE
     for _ in range(iterations):
         rate = moved(F.col("rate"), past) if past else F.col("rate")
         now = cells.agg(*[F.coalesce(F.sum(F.col("n_words") * p * rate), F.lit(0.0)) for p in share]).first()
-        gaps = [(now[k] - wanted[k] * total) / present[k] if present[k] > 0 else 0.0 for k in range(len(names))]
+        gaps = [(now[k] - aims[k]) / present[k] if present[k] > 0 else 0.0 for k in range(len(names))]
+        gaps = [gap if k == main else max(gap, 0.0) for k, gap in enumerate(gaps)]
         if max(map(abs, gaps)) < 1e-3:
             break
         past.append(gaps)

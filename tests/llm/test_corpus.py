@@ -179,6 +179,14 @@ def test_mixture_drops_unwanted_domains_and_keeps_good_text(spark):
     assert sum(mixed[i] for i in mixed if i not in good) <= 0.3 * (len(truth) - len(good))
 
 
+def test_clean_text_stays_however_little_unwanted_text_there_is(spark):
+    for noise in (0.002, 0.3):  # the share of other domains that labels give to clean text
+        rows = [([1 - noise, noise / 2, noise / 2], 9900, "clean"), ([0.0, 0.0, 1.0], 100, "toxic")]
+        found = spark.createDataFrame(rows, "domains array<double>, n_words int, name string")
+        rates = {r.name: r.rate for r in mixing.with_rates(found).collect()}
+        assert 0.95 <= rates["clean"] <= 1.05 and rates["toxic"] <= 1.05
+
+
 def test_shards_are_gapless_and_even_whatever_the_partitions(docs):
     def placed(frame):
         return sorted((r.doc_id, r.shard, r.slot) for r in sharding.shuffle_shards(frame, bucket_bytes=20_000).collect())
