@@ -6,9 +6,9 @@ Projected gradient descent on least squares then finds nonnegative rates, at whi
 the mixture has all words of the wanted domain and no more than the allowed share
 of the others; a rate is how many times a document is used.
 
-Probabilities are rounded to steps of 1 / ``GRID``, so documents fall into a
-bounded number of cells.  Documents in a cell share their gradient and so their
-rate, and each iteration sums over cells instead of documents.
+The bins allow a bounded number of different probabilities (3,840).  Documents
+with the same ones form a cell: they share their gradient and so their rate, and
+each iteration sums over cells instead of documents.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ DOMAINS = ("good", "poor", "toxic")
 #: Shares of all words in the mixture; those of domains other than ``WANTED`` are upper bounds.
 TARGETS = {"good": 0.94, "poor": 0.01, "toxic": 0.05}
 WANTED = "good"
-GRID = 20
 ITERATIONS = 40
 #: Bin edges of each measure; flagged words and symbols tell most.
 EDGES = {
@@ -72,7 +71,7 @@ def learn_domains(docs: DataFrame, labels: DataFrame, most_labelled: int = MAX_L
 
 
 def fit_rates(cells: DataFrame, targets: dict[str, float], iterations: int = ITERATIONS) -> DataFrame:
-    """Rates (cell, rate) for cells with ``n_words``, by projected gradient descent from a rate of one.
+    """Rates (cell, rate) for cells, arrays of domain probabilities, with ``n_words``, by projected gradient descent from a rate of one.
 
     The words of the domain ``WANTED`` set the length of the mixture, the other
     targets are upper bounds.  Minimises the squared differences between expected
@@ -83,7 +82,7 @@ def fit_rates(cells: DataFrame, targets: dict[str, float], iterations: int = ITE
     """
     names = list(targets)
     wanted = [targets[name] / sum(targets.values()) for name in names]
-    share = [F.get("cell", F.lit(k)) / GRID for k in range(len(names))]
+    share = [F.get("cell", F.lit(k)) for k in range(len(names))]
     cells = cells.withColumn("rate", F.lit(1.0)).checkpoint()
     present = cells.agg(*[F.coalesce(F.sum(F.col("n_words") * p), F.lit(0.0)) for p in share]).first()
     main = names.index(WANTED)
@@ -124,17 +123,17 @@ def with_rates(found: DataFrame, targets: dict[str, float] | None = None) -> Dat
     """Add ``rate`` and ``copies`` to documents with domains.
 
     ``copies`` is the rate rounded up or down by a hash of the row, so that its
-    mean is the rate.  Columns of these names are replaced.
+    mean is the rate.  Columns of these names are replaced.  Documents are grouped
+    by their exact probabilities, so ``found`` should be saved or checkpointed.
     """
     found = found.drop("rate", "copies")
-    found = found.withColumn("_cell", F.transform("domains", lambda p: F.round(p * GRID).cast("int")))
-    rates = fit_rates(found.groupBy(F.col("_cell").alias("cell")).agg(F.sum("n_words").alias("n_words")),
+    rates = fit_rates(found.groupBy(F.col("domains").alias("cell")).agg(F.sum("n_words").alias("n_words")),
                       targets or TARGETS)
     draw = F.pmod(F.xxhash64(*found.columns), F.lit(1_000_000)) / 1_000_000
     copies = (F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("int")).cast("int")
-    # At most (GRID + 1) ** 3 cells exist, so their rates fit every task.
-    return (found.join(F.broadcast(rates.toDF("_of", "rate")), F.col("_cell") == F.col("_of"))
-            .withColumn("copies", copies).drop("_cell", "_of"))
+    # The bins bound the number of cells, so their rates fit every task.
+    return (found.join(F.broadcast(rates.toDF("_of", "rate")), F.col("domains") == F.col("_of"))
+            .withColumn("copies", copies).drop("_of"))
 
 
 def mix_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:

@@ -187,6 +187,15 @@ def test_clean_text_stays_however_little_unwanted_text_there_is(spark):
         assert 0.95 <= rates["clean"] <= 1.05 and rates["toxic"] <= 1.05
 
 
+def test_small_probabilities_count_in_full(spark):
+    rows = [([0.98, 0.02, 0.0], 5000), ([0.976, 0.024, 0.0], 5000), ([0.2, 0.8, 0.0], 500)]
+    found = spark.createDataFrame(rows, "domains array<double>, n_words int")
+    rates = mixing.with_rates(found, {"good": 0.97, "poor": 0.03, "toxic": 0.0}).collect()
+    used = [sum(r.rate * r.n_words * r.domains[k] for r in rates) for k in range(2)]
+    good = sum(words * shares[0] for shares, words in rows)
+    assert used[0] == pytest.approx(good, rel=0.02) and used[1] == pytest.approx(good * 3 / 97, rel=0.05)
+
+
 def test_shards_are_gapless_and_even_whatever_the_partitions(docs):
     def placed(frame):
         return sorted((r.doc_id, r.shard, r.slot) for r in sharding.shuffle_shards(frame, bucket_bytes=20_000).collect())
