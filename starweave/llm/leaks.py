@@ -1,12 +1,11 @@
 """Finding benchmark items in documents despite small edits.
 
-Word sequences are embedded with random walks: at each step the current word is
-written out, and a random bit of that word and step decides whether to move on
-to the next.  Sequences at a small edit distance then mostly agree position by
-position, so a hash of a few sampled positions is shared with good probability;
-several walks bring the share of found items to the target.  Items are banded by
-length, and documents are walked over windows of each band's length.  Every
-match is verified with the exact word edit distance.
+An edit changes at most as many runs of q words as a run has words.  A passage
+within d edits of an item of n words therefore still has n - q + 1 - q * d of the
+item's runs, close together.  Documents are searched for places with so many, with
+q of three words where that leaves a run at least, and fewer otherwise, so no
+passage within the allowed edits is missed.  Every match is verified with the
+exact word edit distance.
 
 The items are the query set: they go to all tasks in blocks of bounded size.
 """
@@ -21,133 +20,120 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.llm.tokens import mix, text_bytes, word_hashes
+from starweave.llm.tokens import text_bytes, window_hashes, word_hashes
 
+#: Items with fewer words match word for word only.
 LEAST_WORDS = 8
-BANDS = (8, 16, 32)
-SAMPLED = 5
+RUN_WORDS = (3, 2, 1)
 BLOCK_ITEMS = 20_000
-_SLICE = 1 << 16
-
-
-def _anchors(words: np.ndarray, band: int) -> np.ndarray:
-    """Windows start at one word in band / 8, chosen by the word, so alike in items and documents."""
-    return (words >> np.uint64(7)) & np.uint64(band // 8 - 1) == 0
-
-
-def _signatures(words: np.ndarray, walk: int, banded: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
-    """For each band the hashes of the sampled positions of the walks from its starts."""
-    words = np.concatenate([words, np.zeros(BANDS[-1], dtype=np.uint64)])
-    coins = (words ^ (words >> np.uint64(31))) * np.uint64((0x9E3779B97F4A7C15 * (2 * walk + 1)) % 2**64)
-    steps = {band: np.sort(np.random.default_rng([walk, band]).choice(band, SAMPLED, replace=False)).tolist()
-             for band in banded}
-    at = {band: starts.copy() for band, starts in banded.items()}
-    out = {band: np.full(len(starts), walk, dtype=np.uint64) for band, starts in banded.items()}
-    for step in range(max((s[-1] + 1 for s in steps.values()), default=0)):
-        moves = ((coins >> np.uint64(63 - step)) & np.uint64(1)).view(np.int64)
-        for band, places in at.items():
-            if step in steps[band]:
-                out[band] = out[band] * np.uint64(0xD6E8FEB86659FD93) + words.take(places, mode="clip")
-            if step < steps[band][-1]:
-                places += moves.take(places, mode="clip")
-    return {band: mix(hashes) for band, hashes in out.items()}
+#: Words of whole texts that are searched at once.
+SEARCHED = 1 << 18
 
 
 class ItemIndex:
-    """Signatures of a block of items for ``walks`` random walks."""
+    """Word runs of a block of items, to find passages with at most 100 - ``percent`` edits for 100 words."""
 
-    def __init__(self, ids: list[int], texts: list[bytes], walks: int, percent: int):
-        self.ids, self.percent, self.walks = ids, percent, walks
+    def __init__(self, ids: list[int], texts: list[bytes], percent: int):
+        self.ids = ids
         self.words, self.offsets = word_hashes(texts, lower=True)
-        counts = np.diff(self.offsets)
-        banded = {}
-        for number, band in enumerate(BANDS):
-            top = BANDS[number + 1] if number + 1 < len(BANDS) else 2**62
-            starts = np.concatenate([np.zeros(0, np.int64)] + [
-                np.arange(self.offsets[i], self.offsets[i + 1] - band // 2)
-                for i in np.flatnonzero((counts >= band) & (counts < top))])
-            banded[band] = starts[_anchors(self.words[starts], band)]
+        sizes = np.diff(self.offsets)
+        self.allowed = np.where(sizes < LEAST_WORDS, 0, sizes * (100 - percent) // 100)
+        self.reach = sizes + self.allowed
+        self.least = np.zeros(len(sizes), dtype=np.int64)
         self.tables = []
-        for walk in range(walks):
-            for band, signatures in _signatures(self.words, walk, banded).items():
-                order = np.argsort(signatures)
-                near = np.zeros(1 << 20, dtype=bool)
-                near[signatures >> np.uint64(44)] = True
-                if len(order):
-                    self.tables.append((walk, band, signatures[order], banded[band][order], near))
-
-    def candidates(self, words: np.ndarray) -> set[tuple[int, int]]:
-        """(item, word at which it would start) for every window that shares a signature."""
-        found = set()
-        for low in range(0, len(words), _SLICE):
-            own = words[low:low + _SLICE + BANDS[-1]]
-            banded = {band: np.flatnonzero(_anchors(own[:_SLICE], band)) for _, band, *_ in self.tables}
-            for walk in range(self.walks):
-                hashed = _signatures(own, walk, banded)
-                for _, band, signatures, starts, near in (t for t in self.tables if t[0] == walk):
-                    hit = np.flatnonzero(near[hashed[band] >> np.uint64(44)])
-                    windows, hashes = banded[band][hit], hashed[band][hit]
-                    left = np.searchsorted(signatures, hashes, "left")
-                    right = np.searchsorted(signatures, hashes, "right")
-                    for k in np.flatnonzero(right > left):
-                        for start in starts[left[k]:right[k]].tolist():
-                            item = int(np.searchsorted(self.offsets, start, "right")) - 1
-                            found.add((item, int(low + windows[k] - start + self.offsets[item])))
-        return found
+        for width in RUN_WORDS:
+            left = sizes - width + 1 - width * self.allowed
+            own = (self.least == 0) & (left > 0)
+            self.least[own] = left[own]
+            starts, runs = window_hashes(self.words, self.offsets, width)
+            items = np.searchsorted(self.offsets, starts, "right") - 1
+            runs, items = runs[own[items]], items[own[items]]
+            order = np.lexsort((items, runs))
+            runs, items = runs[order], items[order]
+            new = np.ones(len(runs), dtype=bool)
+            new[1:] = (runs[1:] != runs[:-1]) | (items[1:] != items[:-1])
+            near = np.zeros(1 << 20, dtype=bool)
+            near[runs >> np.uint64(44)] = True
+            if len(runs):
+                self.tables.append((width, runs[new], items[new], near))
+
+    def places(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(text, item, first word, last word) of all places with enough of an item's runs."""
+        for width, runs, items, near in self.tables:
+            starts, hashes = window_hashes(words, offsets, width)
+            hit = near[hashes >> np.uint64(44)]
+            starts, hashes = starts[hit], hashes[hit]
+            left = np.searchsorted(runs, hashes, "left")
+            times = np.searchsorted(runs, hashes, "right") - left
+            found = items[np.repeat(left - np.cumsum(times) + times, times) + np.arange(times.sum())]
+            at = np.repeat(starts, times)
+            order = np.lexsort((at, found))
+            found, at = found[order], at[order]
+            text = np.searchsorted(offsets, at, "right") - 1
+            last = np.arange(len(at)) + self.least[found] - 1
+            end = np.minimum(last, max(0, len(at) - 1))
+            enough = np.flatnonzero((last < len(at)) & (found[end] == found) & (text[end] == text)
+                                    & (at[end] - at <= self.reach[found] - width))
+            if not len(enough):
+                continue
+            item, text, low, high = found[enough], text[enough], at[enough], at[end[enough]]
+            new = np.flatnonzero((item[1:] != item[:-1]) | (text[1:] != text[:-1])
+                                 | (low[1:] - low[:-1] > self.reach[item[1:]])) + 1
+            first, final = np.append(0, new), np.append(new, len(item)) - 1
+            yield from zip(text[first].tolist(), item[first].tolist(), low[first].tolist(), high[final].tolist())
 
     def leaks(self, texts: list[bytes]) -> Iterator[tuple[int, int, int, int]]:
         """(text number, item number, word near which it starts, edits) for each item in a text, at its best place."""
         words, offsets = word_hashes(texts, lower=True)
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        done: dict[tuple[int, int], int] = {}
-        for item, start in sorted(self.candidates(words)):
-            sought = self.words[self.offsets[item]:self.offsets[item + 1]]
-            allowed = len(sought) * (100 - self.percent) // 100
-            middle = min(max(start + len(sought) // 2, 0), len(words) - 1)
-            text = int(np.searchsorted(offsets, middle, "right")) - 1
-            if start <= done.get((text, item), -1):
-                continue
-            low, high = max(offsets[text], start - allowed), min(offsets[text + 1], start + len(sought) + allowed)
-            near = words[low:high]
-            there = set(near.tolist())
-            if sum(word in there for word in sought.tolist()) < len(sought) - allowed:  # the others need an edit each
-                continue
-            edits = fewest_edits(sought, near)
-            if edits <= allowed:
-                done[text, item] = start + allowed
-                best[text, item] = min(best.get((text, item), (edits, start)), (edits, start))
+        text = 0
+        while text < len(texts):
+            after = max(text + 1, int(np.searchsorted(offsets, offsets[text] + SEARCHED, "right")) - 1)
+            base = offsets[text]
+            own, cuts = words[base:offsets[after]], offsets[text:after + 1] - base
+            for number, item, first, last in self.places(own, cuts):
+                sought, reach = self.words[self.offsets[item]:self.offsets[item + 1]], self.reach[item]
+                low, high = max(cuts[number], first - reach), min(cuts[number + 1], last + reach)
+                near = own[low:high]
+                if np.isin(sought, near).sum() < len(sought) - self.allowed[item]:  # the others need an edit each
+                    continue
+                edits, end = fewest_edits(sought, near)
+                if edits <= self.allowed[item]:
+                    place = edits, int(max(0, low + end - len(sought) - cuts[number]))
+                    best[text + number, item] = min(best.get((text + number, item), place), place)
+            text = after
         for (text, item), (edits, start) in sorted(best.items()):
-            yield text, item, int(max(0, start - offsets[text])), edits
+            yield text, item, start, edits
 
 
-def fewest_edits(sought: np.ndarray, words: np.ndarray) -> int:
-    """Smallest edit distance between ``sought`` and any run of ``words``."""
+def fewest_edits(sought: np.ndarray, words: np.ndarray) -> tuple[int, int]:
+    """Smallest edit distance between ``sought`` and any run of ``words``, and where the first such run ends."""
     places = np.arange(len(words) + 1)
     row = np.zeros(len(words) + 1, dtype=np.int64)
     for word in sought:
         new = row + 1
         new[1:] = np.minimum(new[1:], row[:-1] + (words != word))
         row = np.minimum.accumulate(new - places) + places
-    return int(row.min())
+    return int(row.min()), int(row.argmin())
 
 
-def _indexes(items: DataFrame, id_col: str, text_col: str, walks: int, percent: int) -> Iterator[ItemIndex]:
+def _indexes(items: DataFrame, id_col: str, text_col: str, percent: int) -> Iterator[ItemIndex]:
     items = items.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     blocks = max(1, -(-items.count() // BLOCK_ITEMS))
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
         rows = sorted({(r.id is None, r.id or 0, bytes(r.text or b"")) for r in rows})
-        yield ItemIndex([None if none else name for none, name, _ in rows], [t for _, _, t in rows], walks, percent)
+        yield ItemIndex([None if none else name for none, name, _ in rows], [t for _, _, t in rows], percent)
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, percent: int = 80, walks: int = 4, id_col: str = "doc_id",
+def find_leaks(docs: DataFrame, items: DataFrame, percent: int = 80, id_col: str = "doc_id",
                text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Benchmark items that occur in documents with at most 100 - ``percent`` edits for 100 words.
 
     Returns (document id, item id, ``near_word``, ``edits``), one row for each
-    document and item at its best place.  A to Z count as lower case.  Items with
-    fewer than 8 words are too common to show a leak and match nothing, as do
-    null and empty texts.  More ``walks`` find more of the heavily edited items.
+    document and item at its best place; none is missed.  A to Z count as lower
+    case.  Items with fewer than 8 words match word for word only, so a very short
+    item matches every text that has its words.  Null and empty texts match nothing.
     """
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("binary").alias("_text"))
     kind = rows.schema["_id"].dataType.simpleString()
@@ -164,11 +150,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, percent: int = 80, walks: int
         return run
 
     found = [rows.mapInArrow(search(index), f"_id {kind}, _item long, near_word long, edits long")
-             for index in _indexes(items, item_id_col, item_text_col, walks, percent)]
+             for index in _indexes(items, item_id_col, item_text_col, percent)]
     return reduce(DataFrame.unionAll, found).withColumnsRenamed({"_id": id_col, "_item": item_id_col})
 
 
-def without_leaks(docs: DataFrame, items: DataFrame, percent: int = 80, walks: int = 4, text_col: str = "text",
+def without_leaks(docs: DataFrame, items: DataFrame, percent: int = 80, text_col: str = "text",
                   item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """The documents that contain no benchmark item, with all their columns; see ``find_leaks``."""
     def clean(index: ItemIndex):
@@ -179,7 +165,7 @@ def without_leaks(docs: DataFrame, items: DataFrame, percent: int = 80, walks: i
                 yield batch.filter(pa.array(keep))
         return run
 
-    for index in _indexes(items, item_id_col, item_text_col, walks, percent):
+    for index in _indexes(items, item_id_col, item_text_col, percent):
         docs = docs.mapInArrow(clean(index), docs.schema)
     return docs
 

@@ -120,6 +120,23 @@ def test_leaks_are_found_in_spite_of_edits(spark):
     assert clean == {r[0] for r in rows} - {d for d, _ in found} | {900, 901}
 
 
+def test_every_item_is_found_with_a_fifth_of_its_words_edited(spark):
+    draw = random.Random(9)
+    vocabulary = [f"v{i}" for i in range(3000)]
+    items = [" ".join(draw.choices(vocabulary, k=2 + i % 60)) for i in range(240)]
+    rows = []
+    for i, item in enumerate(items):
+        own, words = item.split(), draw.choices(vocabulary, k=100)
+        for place in draw.sample(range(len(own)), len(own) // 5 if len(own) >= 8 else 0):
+            own[place] = draw.choice(["edited", ""])
+        rows.append((i, " ".join([*words[:50], *own, *words[50:]])))
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    table = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r for r in leaks.find_leaks(frame, table).collect()}
+    missed = [i for i in range(240) if (i, i) not in found]
+    assert missed == [] and all(abs(r.near_word - 50) <= 12 for (d, i), r in found.items() if d == i)
+
+
 def test_language_model_beats_word_frequencies_on_held_out_text(spark):
     draw = random.Random(3)
     languages = [[f"{a}{i}{e}" for i in range(200)] for a, e in (("a", "ing"), ("b", "ung"))]
