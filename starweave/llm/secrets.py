@@ -25,7 +25,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 #: Runs that may be random strings: 20 characters or more with a letter and a digit.
-RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}")
+RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}")
 #: Hexadecimal digests (MD5, SHA-1, SHA-2 of 224 to 512 bits) and UUIDs identify content or rows; they open nothing.
 DIGEST_LENGTHS = (32, 40, 56, 64, 96, 128)
 KNOWN = re.compile("|".join([rf"[0-9A-Fa-f]{{{n}}}" for n in DIGEST_LENGTHS]

@@ -267,6 +267,15 @@ def test_secrets_of_known_shape_and_random_strings(spark):
     assert found[2] == found[3] == found[4] == found[5] == []
 
 
+def test_random_strings_may_begin_with_a_digit(spark):
+    # Made-up credentials.
+    keys = ["9xQ7vT2pLz9RkW4mB8cJf6HnD", "+47xQ7vT2pLz9RkW4mB8cJf6HnD"]
+    rows = [*enumerate(f"see {key} now" for key in keys), (2, "1234567890" * 3)]
+    found = {r.doc_id: [tuple(s) for s in r.secrets] for r in secrets.find_secrets(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {0: [("random", 4, 4 + len(keys[0]))], 1: [("random", 4, 4 + len(keys[1]))], 2: []}
+
+
 def test_empty_tables_give_empty_results(docs, spark):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
