@@ -2,9 +2,11 @@
 
 Addresses and numbers are found by their shape.  A word beside one can reveal it
 too: if most uses of the word in the whole corpus lie next to one protected
-value, a reader who sees the word can guess the value.  Corpus counts measure
-that as pointwise mutual information over the value's own information content;
-words above a threshold are treated like the value itself.
+entity, a reader who sees the word can guess the entity.  Entities are the values
+themselves and, of mail addresses, the person and the domain, which recur in
+different addresses.  Corpus counts measure disclosure as pointwise mutual
+information over the entity's own information content; words above a threshold
+are treated like the value itself, wherever they occur.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ PATTERNS = {
 }
 KINDS = (*PATTERNS, "term")
 REACH = 60
+#: Uses away from the entity that are added to those seen, so that few uses tell less than many.
+UNSEEN = 0.5
 
 
 def _digits(value: Column) -> Column:
@@ -47,7 +51,7 @@ VALID = {
 }
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str | Column) -> Column:
     """All matches of a pattern in order, as structs of start, end (code points) and value."""
     def placed(found: Column) -> Column:
         between = F.transform(F.split(text, pattern, -1), lambda part: F.length(part))
@@ -62,7 +66,7 @@ def matches(text: Column, pattern: str) -> Column:
                            lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
         return F.when(F.size(found) == 0, empty).otherwise(F.aggregate(pairs, empty, add))
 
-    return bind(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
+    return bind(F.regexp_extract_all(text, pattern if isinstance(pattern, Column) else F.lit(pattern), F.lit(0)), placed)
 
 
 def personal_data(text: Column) -> Column:
@@ -73,49 +77,62 @@ def personal_data(text: Column) -> Column:
     return F.concat(*[of(kind) for kind in PATTERNS])
 
 
+def _entities(span: Column) -> Column:
+    """What words can reveal: the value and, of a mail address, the person and the domain."""
+    value = F.lower(span.value)
+    return F.when(span.kind == "email", F.array(
+        value, F.concat(F.substring_index(value, "@", 1), F.lit("@")), F.concat(F.lit("@"), F.substring_index(value, "@", -1))
+    )).otherwise(F.array(value))
+
+
 def _beside(text: Column, span: Column) -> Column:
-    """Whole words within ``REACH`` characters of a span, with their places in the text."""
-    def side(start: Column, end: Column, at_start: bool) -> Column:
+    """Whole words within ``REACH`` characters of a span, in lower case."""
+    def side(start: Column, end: Column, cut: Column) -> Column:
         part = F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
-        whole = F.filter(matches(F.lower(part), r"\p{L}++"), lambda m: (m.start > 0) if at_start else m.end < end - start)
-        return F.transform(whole, lambda m: F.struct(
-            m.value.alias("term"), (m.start + start).alias("start"), (m.end + start).alias("end")))
-    return F.concat(side(F.greatest(span.start - REACH, F.lit(0)), span.start, True),
-                    side(span.end, span.end + REACH, False))
+        return F.split(F.lower(F.regexp_replace(part, cut, F.lit(""))), r"[^\p{L}]+")
+    before = F.greatest(span.start - REACH, F.lit(0))
+    words = F.concat(side(before, span.start, F.when(before > 0, r"^\p{L}++").otherwise("^$")),
+                     side(span.end, span.end + REACH, F.when(span.end + REACH < F.length(text), r"(?<!\p{L})\p{L}++$").otherwise("^$")))
+    return F.filter(words, lambda word: word != "")
 
 
-def find_personal_data(docs: DataFrame, least_disclosure: float = 0.9, least_texts: int = 2, id_col: str = "doc_id",
+def find_personal_data(docs: DataFrame, least_disclosure: float = 0.9, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
     """Spans of personal data and of words that reveal it: (id, ``personal`` array of kind, start, end).
 
-    A word is of kind ``term`` where it lies beside a value that it reveals: at
-    least ``least_texts`` different texts have both side by side, and the word's
-    information about the value is ``least_disclosure`` of the value's own or
-    more (1 means that the word occurs nowhere else).  Words are counted in the
-    whole corpus.  Null and empty texts have no spans.
+    A word that reveals an entity is of kind ``term`` wherever it occurs outside
+    other spans: its information about an entity that it lies beside is
+    ``least_disclosure`` of the entity's own or more (1 means that it surely
+    occurs nowhere else).  Words are counted in the whole corpus.  Null and empty
+    texts have no spans.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     keyed = docs.select(F.col(id_col), F.xxhash64(id_col, text_col).alias("_row"), text.alias("_text"))
-    found = keyed.withColumn("_spans", personal_data(F.col("_text"))).withColumn(
-        "_near", F.transform("_spans", lambda s: F.struct(s.value.alias("value"), _beside(F.col("_text"), s).alias("terms"))))
-    found = found.select(id_col, "_row", F.xxhash64("_text").alias("_same"), "_spans", "_near").checkpoint()
-
-    near = (found.select("_row", "_same", F.explode("_near").alias("near"))
-            .select("_row", "_same", "near.value", F.explode("near.terms").alias("t")).select("_row", "_same", "value", "t.*"))
-    pairs = near.groupBy("value", "term").agg(F.count("*").alias("together"), F.count_distinct("_same").alias("texts"))
-    pairs = pairs.where(F.col("texts") >= least_texts)
-    values = found.select(F.explode("_spans.value").alias("value")).groupBy("value").agg(F.count("*").alias("uses"))
-    counts = (keyed.select(F.explode(F.split(F.lower("_text"), r"[^\p{L}]+")).alias("term"))
-              .groupBy("term").agg(F.count("*").alias("times"))).checkpoint()
+    found = keyed.withColumn("_spans", personal_data(F.col("_text"))).withColumn("_near", F.transform(
+        "_spans", lambda s: F.struct(_entities(s).alias("entities"), _beside(F.col("_text"), s).alias("terms"))))
+    found = found.select(id_col, "_row", "_spans", "_near").checkpoint()
+
+    near = found.select(F.explode("_near").alias("near")).select(F.explode("near.entities").alias("entity"), "near.terms")
+    uses = near.groupBy("entity").agg(F.count("*").alias("uses"))
+    pairs = near.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term").agg(F.count("*").alias("together"))
+    words = F.split(F.lower("_text"), r"[^\p{L}]+")
+    counts = keyed.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("times")).checkpoint()
     total = counts.agg(F.coalesce(F.sum("times"), F.lit(0))).first()[0] + 1
-    disclosed = 1 + F.log(F.col("together") / F.greatest("times", "together")) / F.log(F.lit(float(total + 1)) / F.col("uses"))
-    reveals = (pairs.join(counts, "term").join(values, "value").where(disclosed >= least_disclosure)
-               .select("value", "term"))
-    terms = near.join(reveals, ["value", "term"]).groupBy("_row").agg(F.sort_array(F.collect_set(F.struct(
-        F.lit("term").alias("kind"), "start", "end"))).alias("_terms"))
+    share = F.least("times", "together") / (F.col("times") + UNSEEN)
+    disclosed = 1 + F.log(share) / F.log(F.lit(float(total + 1)) / F.col("uses"))
+    reveals = (pairs.join(counts, "term").join(uses, "entity").where(disclosed >= least_disclosure)
+               .select("term").distinct().checkpoint())
+
+    own = (keyed.select("_row", F.explode(F.array_distinct(words)).alias("term")).join(reveals, "term")
+           .groupBy("_row").agg(F.array_join(F.collect_set("term"), "|").alias("_words")))
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.col("_words"), F.lit(r")(?!\p{L})"))
+    terms = keyed.join(own, "_row").select("_row", F.transform(matches(F.col("_text"), pattern), lambda m: F.struct(
+        F.lit("term").alias("kind"), m.start.alias("start"), m.end.alias("end"))).alias("_terms"))
+    terms = terms.groupBy("_row").agg(F.first("_terms").alias("_terms"))
     known = F.transform("_spans", lambda s: F.struct(s.kind.alias("kind"), s.start.alias("start"), s.end.alias("end")))
+    outside = F.filter("_terms", lambda t: ~F.exists("_spans", lambda s: (s.start < t.end) & (t.start < s.end)))
     return found.join(terms, "_row", "left").select(
-        id_col, F.concat(known, F.coalesce("_terms", F.array().cast("array<struct<kind:string,start:long,end:long>>")))
+        id_col, F.concat(known, F.coalesce(outside, F.array().cast("array<struct<kind:string,start:long,end:long>>")))
         .alias("personal"))
 
 

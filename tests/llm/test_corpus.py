@@ -255,6 +255,14 @@ def test_personal_data_and_the_words_that_reveal_it(spark):
         "please write to [EMAIL], card [CARD], [PHONE] or [IP]")
 
 
+def test_a_name_beside_one_address_is_found_wherever_it_occurs(spark):
+    # Made-up people.
+    rows = [(0, "ask Zorblat at zed@mail.example today"), (1, "today we met ZORBLAT and you"), (2, "ask at today we met and you " * 9000)]
+    frame = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string")
+    found = [(r.doc_id, [tuple(s) for s in r.personal]) for r in privacy.find_personal_data(frame).collect()]
+    assert sorted(found) == 2 * [(0, [("email", 15, 31), ("term", 4, 11)])] + [(1, [("term", 13, 20)]), (2, [])]
+
+
 def test_secrets_of_known_shape_and_random_strings(spark):
     # Made-up credentials.
     key, digest = "xQ7vT2pLz9RkW4mB8cJf6HnD", hashlib.md5(b"x").hexdigest()
