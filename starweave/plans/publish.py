@@ -6,7 +6,6 @@ replaces anything its plan reads, and replaces only the partitions it owns.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +15,8 @@ from starweave.operators.merge import apply_scd2, upsert
 from starweave.operators.numbering import distinct_with_counts
 from starweave.plans.audits import line_audit_counts, line_checks, split_checked_lines
 from starweave.plans.facts import shift_facts
-from starweave.sources.lake import (_fs_path, has_data_files, is_complete, partition_path, stage,
-                                    write_partitioned)
+from starweave.sources.lake import has_data_files, stage, write_partitioned
+from starweave.sources.versions import last_version, read_table, replace_parts
 from starweave.sources.warehouse import Warehouse
 
 
@@ -46,47 +45,24 @@ def merge_into_day_partitions(spark: SparkSession, target_path: str, batch: Data
     """Upsert ``batch`` into a table partitioned by day, rewriting only the affected days.
 
     Affected days are the batch rows' days and the days of the rows they
-    replace; a day whose only rows moved away is left empty.  The merged days are
-    written beside the table first and marked complete; then they replace the
-    table's days.  If that step stops midway, the next merge finishes it before
-    it starts.  A batch with a repeated key fails before anything is written.
-    Returns the number of days rewritten.
+    replace; a day whose only rows moved away goes.  All days change in one step,
+    so readers see the table before or after the merge.  A batch with a repeated
+    key fails before that.  Returns the number of days rewritten.
     """
-    finish_merges(spark, target_path, day_col)
-    target = spark.read.parquet(target_path)
+    target = read_table(spark, target_path)
     batch = batch.withColumn(day_col, F.to_date(day_of))
     batch_keys = batch.select(*keys).distinct()
     replaced_days = target.join(batch_keys, list(keys), "left_semi").select(day_col)
-    days = replaced_days.union(batch.select(day_col)).distinct()
-    affected = target.join(days, day_col, "left_semi")
-    days = stage(days, "days")
-    pending = f"{target_path.rstrip('/')}/{MERGES}/{uuid.uuid4().hex}"
-    days.write.parquet(f"{pending}/days")
-    upsert(affected, batch.select(*target.columns), keys).write.parquet(f"{pending}/rows")
-    finish_merges(spark, target_path, day_col)
-    return days.count()
-
-
-#: Folder of merges inside a table; readers skip names that start with an underscore.
-MERGES = "_merges"
-
-
-def finish_merges(spark: SparkSession, target_path: str, day_col: str) -> int:
-    """Apply merges that are completely written but not marked as applied; returns how many."""
-    fs, folder = _fs_path(spark, f"{target_path.rstrip('/')}/{MERGES}")
-    names = sorted(str(f.getPath()) for f in fs.listStatus(folder)) if fs.exists(folder) else []
-    finished = 0
-    for pending in names:
-        if not is_complete(spark, f"{pending}/rows") or is_complete(spark, f"{pending}/applied"):
-            continue
-        rows, days = spark.read.parquet(f"{pending}/rows"), spark.read.parquet(f"{pending}/days")
-        write_partitioned(rows, target_path, [day_col])
-        emptied = days.join(rows.select(day_col).distinct(), day_col, "left_anti").collect()  # at most one row a day
-        for row in emptied:
-            rows.limit(0).drop(day_col).write.mode("overwrite").parquet(partition_path(target_path, row[0], day_col))
-        days.limit(0).write.parquet(f"{pending}/applied")
-        finished += 1
-    return finished
+    days = stage(replaced_days.union(batch.select(day_col)).distinct().withColumnRenamed(day_col, "_day"), "days")
+    affected = target.join(days, F.col(day_col).eqNullSafe(F.col("_day")), "left_semi")
+    touched = {str(row[0] or NO_DAY) for row in days.collect()}  # one row a day
+    replace_parts(upsert(affected, batch.select(*target.columns), keys), target_path, day_col,
+                  also=touched.__contains__, write=lambda frame, folder: write_partitioned(frame, folder, [day_col]))
+    return len(touched)
+
+
+#: Folder name that Spark gives to rows without a partition value.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_shift_days(spark: SparkSession, calendar: DataFrame, path: str, from_date, to_date) -> int:
@@ -95,14 +71,14 @@ def write_shift_days(spark: SparkSession, calendar: DataFrame, path: str, from_d
     Shifts that the table already has keep their ids, so a second run for the
     same days leaves the table as it is; new ones are numbered above all others.
     """
-    stored = spark.read.parquet(path) if has_data_files(spark, path) else None
+    stored = read_table(spark, path) if last_version(spark, path) else None
     rows = shift_facts(calendar, from_date, to_date, stored)
     if stored is not None:
         ids = stored.groupBy("Date", "Shift").agg(F.min("FactCallCenterID").alias("_id"))
         rows = rows.join(ids, ["Date", "Shift"], "left").withColumn(
             "FactCallCenterID", F.coalesce("_id", "FactCallCenterID")).select(*rows.columns)
     rows = stage(rows, "shifts")
-    write_partitioned(rows, path, ["Date"])
+    replace_parts(rows, path, "Date", write=lambda frame, folder: write_partitioned(frame, folder, ["Date"]))
     return rows.count()
 
 

@@ -1,14 +1,16 @@
 import datetime as dt
-import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from starweave.operators.numbering import range_bucket
 from starweave.operators.shape import distinct_rows
 from starweave.plans import publish, runs
 from starweave.plans.dimensions import with_territory_names
+from starweave.sources import versions
 from starweave.sources.files import read_delimited, read_json_lines, write_delimited
-from starweave.sources.lake import partition_path, snapshot, write_partitioned
+from starweave.sources.lake import snapshot
+from starweave.sources.versions import read_table, replace_parts
 
 
 def test_rows_that_differ_in_a_late_null_stay_apart(spark):
@@ -30,27 +32,32 @@ def _lines(spark, rows):
 
 def test_a_line_that_moves_to_another_day_exists_once(spark, scratch):
     path, day = scratch + "/sales", dt.datetime
-    write_partitioned(_lines(spark, [("SO1", 1, day(2024, 1, 1), 5), ("SO2", 1, day(2024, 1, 2), 6)]), path, ["order_day"])
+    replace_parts(_lines(spark, [("SO1", 1, day(2024, 1, 1), 5), ("SO2", 1, day(2024, 1, 2), 6)]), path, "order_day")
     batch = _lines(spark, [("SO1", 1, day(2024, 1, 3), 7)]).drop("order_day")
     assert publish.merge_into_day_partitions(spark, path, batch, ["number", "line"]) == 2
-    assert sorted((r.number, r.units) for r in spark.read.parquet(path).collect()) == [("SO1", 7), ("SO2", 6)]
+    assert sorted((r.number, r.units) for r in read_table(spark, path).collect()) == [("SO1", 7), ("SO2", 6)]
 
 
-def test_a_merge_that_stopped_midway_is_finished_once(spark, scratch):
+def test_a_merge_that_stops_midway_changes_nothing(spark, scratch, monkeypatch):
     path, day = scratch + "/sales", dt.datetime
-    write_partitioned(_lines(spark, [("SO1", 1, day(2024, 1, 1), 5)]), path, ["order_day"])
-    pending = f"{path}/{publish.MERGES}/a"
-    _lines(spark, [("SO1", 1, day(2024, 1, 2), 9)]).write.parquet(pending + "/rows")
-    spark.sql("SELECT explode(array(DATE'2024-01-01', DATE'2024-01-02')) AS order_day").write.parquet(pending + "/days")
-    assert publish.finish_merges(spark, path, "order_day") == 1
-    assert publish.finish_merges(spark, path, "order_day") == 0
-    assert [(r.number, r.units) for r in spark.read.parquet(path).collect()] == [("SO1", 9)]
+    replace_parts(_lines(spark, [("SO1", 1, day(2024, 1, 1), 5)]), path, "order_day")
+    batch = _lines(spark, [("SO1", 1, day(2024, 1, 2), 9)]).drop("order_day")
+
+    def stop(*_):
+        raise InterruptedError
+    with monkeypatch.context() as patched:  # everything is written, but not yet named
+        patched.setattr(versions, "_publish", stop)
+        with pytest.raises(InterruptedError):
+            publish.merge_into_day_partitions(spark, path, batch, ["number", "line"])
+    assert [(r.number, r.units) for r in read_table(spark, path).collect()] == [("SO1", 5)]
+    assert publish.merge_into_day_partitions(spark, path, batch, ["number", "line"]) == 2
+    assert [(r.number, r.units) for r in read_table(spark, path).collect()] == [("SO1", 9)]
+    assert len(versions.superseded(spark, path)) == 2
 
 
 def test_a_copy_that_stopped_midway_is_made_again(spark, scratch):
     path = scratch + "/table"
-    spark.range(25).coalesce(1).write.parquet(partition_path(path, "1900-01-01"))
-    os.remove(partition_path(path, "1900-01-01") + "/_SUCCESS")
+    spark.range(25).write.parquet(f"{path}/_data/_write=stopped/load_date=1900-01-01")
     assert snapshot(spark.range(100), path) == (True, 100)
     assert snapshot(spark.range(100), path) == (False, 100)
 

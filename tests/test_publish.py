@@ -7,6 +7,7 @@ from starweave.operators.merge import scd2_changes
 from starweave.plans import publish
 from starweave.plans.runs import Lake, append_calendar_gaps
 from starweave.sources.lake import snapshot
+from starweave.sources.versions import last_version, read_table, replace_parts
 from starweave.sources.warehouse import Warehouse
 
 
@@ -27,14 +28,15 @@ def test_merge_rewrites_only_affected_days(spark, scratch):
     rows = [("SO1", 1, 5, dt.datetime(2024, 1, 1)), ("SO2", 1, 6, dt.datetime(2024, 1, 2)),
             ("SO3", 1, 7, dt.datetime(2024, 1, 3))]
     df = spark.createDataFrame(rows, "order_number string, line int, qty int, OrderDate timestamp_ntz")
-    df.withColumn("order_day", F.to_date("OrderDate")).write.partitionBy("order_day").parquet(path)
-    untouched = sorted(os.listdir(os.path.join(path, "order_day=2024-01-03")))
+    replace_parts(df.withColumn("order_day", F.to_date("OrderDate")), path, "order_day")
+    before = last_version(spark, path).parts
     batch = spark.createDataFrame([("SO1", 1, 50, dt.datetime(2024, 1, 1)), ("SO4", 1, 9, dt.datetime(2024, 1, 2))],
                                   "order_number string, line int, qty int, OrderDate timestamp_ntz")
     assert publish.merge_into_day_partitions(spark, path, batch, ["order_number", "line"]) == 2
-    got = sorted((r.order_number, r.qty) for r in spark.read.parquet(path).collect())
+    got = sorted((r.order_number, r.qty) for r in read_table(spark, path).collect())
     assert got == [("SO1", 50), ("SO2", 6), ("SO3", 7), ("SO4", 9)]
-    assert sorted(os.listdir(os.path.join(path, "order_day=2024-01-03"))) == untouched
+    after = last_version(spark, path).parts
+    assert {day for day in before if before[day] == after[day]} == {"order_day=2024-01-03"}
 
 
 def test_scd2_commit(spark, sf001, scratch):
@@ -64,20 +66,20 @@ def test_merge_with_repeated_key_fails_and_changes_nothing(spark, scratch):
     path = os.path.join(scratch, "fact2")
     rows = [("SO1", 1, 5, dt.datetime(2024, 1, 1)), ("SO2", 1, 6, dt.datetime(2024, 1, 2))]
     df = spark.createDataFrame(rows, "order_number string, line int, qty int, OrderDate timestamp_ntz")
-    df.withColumn("order_day", F.to_date("OrderDate")).write.partitionBy("order_day").parquet(path)
-    before = sorted(map(tuple, spark.read.parquet(path).collect()), key=str)
+    replace_parts(df.withColumn("order_day", F.to_date("OrderDate")), path, "order_day")
+    before = sorted(map(tuple, read_table(spark, path).collect()), key=str)
     batch = spark.createDataFrame([("SO1", 1, 50, dt.datetime(2024, 1, 1)), ("SO1", 1, 51, dt.datetime(2024, 1, 1))],
                                   "order_number string, line int, qty int, OrderDate timestamp_ntz")
     with pytest.raises(Exception):
         publish.merge_into_day_partitions(spark, path, batch, ["order_number", "line"])
-    assert sorted(map(tuple, spark.read.parquet(path).collect()), key=str) == before
+    assert sorted(map(tuple, read_table(spark, path).collect()), key=str) == before
 
 
 def test_shift_days_are_replaced_and_a_second_run_changes_nothing(spark, sf001, scratch):
     path, calendar = os.path.join(scratch, "shifts"), Warehouse(spark, sf001).dim_date
 
     def table():
-        return sorted(map(tuple, spark.read.parquet(path).collect()))
+        return sorted(map(tuple, read_table(spark, path).collect()))
 
     assert publish.write_shift_days(spark, calendar, path, "2023-11-01", "2023-11-03") == 12
     first = table()
