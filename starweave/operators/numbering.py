@@ -25,6 +25,7 @@ from starweave.functions.draws import null_mask
 
 HASH_BUCKET_BITS = 18
 MAX_RANGE_BUCKETS = 1 << 16
+QUANTILES = 1 << 10
 EXPAND_CHUNK = 1 << 16
 
 
@@ -82,31 +83,37 @@ def number_by_hash(df: DataFrame, identity: Sequence[str], out: str, base=0, see
 
 
 def range_bucket(df: DataFrame, column: str, max_buckets: int = MAX_RANGE_BUCKETS) -> Column:
-    """A bucket number non-decreasing in ``column`` (integral), with at most ``max_buckets`` buckets.
+    """A bucket number non-decreasing in ``column`` (integral), for about ``max_buckets`` buckets of equal row counts.
 
-    The range between two outer quantiles (one small aggregate, kept as a
-    scalar subquery) is cut into equal widths; values beyond them join the first
-    and last bucket, so a few outliers do not pull all others into one bucket.
-    Nulls get bucket -1.
+    Up to ``QUANTILES`` cuts come from the quantiles of the values, which one small
+    aggregate finds at once, so dense stretches of keys get as many buckets as
+    they have rows; more buckets divide the space between two cuts
+    evenly, so that even extreme values leave no bucket with more rows than two cuts
+    have between them.  A value finds its place among the cuts by halving.  Nulls get bucket -1.
     """
+    cuts, inner = min(QUANTILES, max_buckets), max(1, max_buckets // QUANTILES)
     v = F.col(column).cast("long")
-    bounds = df.agg(F.percentile_approx(v, [0.001, 0.999], 10_000).alias("q")).select(
-        F.get("q", F.lit(0)).alias("lo"), F.get("q", F.lit(1)).alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
-    v = F.greatest(F.least(v, hi), lo)
-    span = (hi.cast("decimal(38,0)") - lo.cast("decimal(38,0)") + F.lit(1))
-    width = F.greatest(F.ceil(span / F.lit(max_buckets)), F.lit(1))
-    return F.when(F.col(column).isNull(), F.lit(-1).cast("long")).otherwise(
-        F.floor((v.cast("decimal(38,0)") - lo.cast("decimal(38,0)")) / width).cast("long"))
+    quantiles = df.agg(F.percentile_approx(v, [i / cuts for i in range(cuts + 1)], 20 * cuts)).first()[0] or []
+    found = F.lit(sorted(set(quantiles))).cast("array<long>")
+    halves = F.array(*[F.lit(1 << i) for i in reversed(range(cuts.bit_length()))])
+    # How many cuts are at or below the value.
+    place = F.aggregate(halves, F.lit(0), lambda at, step: F.when(F.get(found, at + step - 1) <= v, at + step).otherwise(at))
+    if inner == 1:
+        return F.when(v.isNull(), F.lit(-1)).otherwise(place).cast("long")
+
+    def divided(at: Column) -> Column:
+        low, high = (F.coalesce(F.get(found, at + i), v).cast("double") for i in (-1, 0))
+        part = F.floor((v.cast("double") - low) / F.greatest(high - low, F.lit(1.0)) * inner)
+        return at.cast("long") * inner + F.least(F.greatest(part, F.lit(0)), F.lit(inner - 1))
+    return F.when(v.isNull(), F.lit(-1).cast("long")).otherwise(F.transform(F.array(place), divided)[0])
 
 
 def number_by_value(df: DataFrame, order_cols: Sequence[str], out: str, base=0,
                     max_buckets: int = MAX_RANGE_BUCKETS, weight: str | None = None) -> DataFrame:
     """Gapless positions base+1.. in ascending order of ``order_cols`` (nulls first).
 
-    The first order column must be integral; buckets are equal ranges of it
-    (see ``range_bucket``), so the bucket table is bounded.
+    The first order column must be integral; buckets are ranges of it with equal
+    row counts (see ``range_bucket``), so the bucket table is bounded.
     """
     bucket = range_bucket(df, order_cols[0], max_buckets)
     order = [F.col(c).asc_nulls_first() for c in order_cols]

@@ -12,7 +12,7 @@ from starweave.functions.dates import (CALENDAR_COLUMNS, calendar_row, date_key,
 from starweave.functions.ids import format_prefixed, parse_prefixed_number
 from starweave.functions.money import DEFAULT_PROMOTION_RATES, DEFAULT_RATE, first_match_rate, price_line
 from starweave.operators.numbering import distinct_with_counts
-from starweave.operators.shape import conform, override_by_key as override_rows
+from starweave.operators.shape import conform, fingerprint, override_by_key as override_rows
 from starweave.sources.warehouse import WAREHOUSE_TABLES, Warehouse
 
 # ---------------------------------------------------------------- split_ids / format_ids
@@ -259,10 +259,13 @@ WHERE NOT EXISTS (SELECT 1 FROM fact_reseller_sales f WHERE f.OrderDateKey = d.D
 
 
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows and distinct rows per table, as one union of small aggregates."""
+    """Rows and distinct rows per table, as one union of small aggregates.
+
+    Only a 128-bit hash of each distinct row is shuffled, whatever the table's width.
+    """
     parts = []
     for name, df in tables.items():
-        counted = distinct_with_counts(df, "_copies")
+        counted = distinct_with_counts(df.select(*fingerprint(df.columns)), "_copies")
         parts.append(counted.agg(F.lit(name).alias("table_name"),
                                  F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("rows"),
                                  F.count(F.lit(1)).alias("distinct_rows")))

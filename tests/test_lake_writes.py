@@ -25,6 +25,21 @@ def test_an_outlier_leaves_range_buckets_even(spark):
     assert buckets[0] >= 90 and buckets[1] <= 100
 
 
+@pytest.mark.parametrize("most", [64, 4096])
+def test_dense_stretches_of_keys_are_dealt_evenly(spark, most):
+    # Half of the keys lie below a million, half near a trillion.
+    near = F.lit(10**12) + F.col("id")
+    keys = spark.range(40_000).select((F.col("id") * 25).alias("key")).union(spark.range(40_000).select(near))
+    rows = keys.union(spark.createDataFrame([(None,), (-2**63,), (2**63 - 1,)], "key long"))
+    dealt = rows.select("key", range_bucket(rows, "key", most).alias("bucket")).groupBy("bucket").agg(
+        F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high")).orderBy("bucket").collect()
+    # Ranges with an outlier or the gap between the halves hold a thousandth of all rows.
+    inner = sorted(r.n for r in dealt)[:-3]
+    assert inner[-1] <= 2 * 80_003 / len(dealt) and max(r.n for r in dealt) <= 1.2 * 80_003 / min(most, 1024)
+    assert len(dealt) >= 0.8 * min(most, 1024)
+    assert all(a.high < b.low for a, b in zip(dealt[1:], dealt[2:])) and dealt[0].low is None
+
+
 def _lines(spark, rows):
     return spark.createDataFrame(rows, "number string, line int, OrderDate timestamp, units int").withColumn(
         "order_day", F.to_date("OrderDate"))
