@@ -13,16 +13,15 @@ from starweave.sources.warehouse import WAREHOUSE_TABLES, Warehouse
 PROFILED = (*WAREHOUSE_TABLES, "fact_internet_sales", "fact_call_center")
 
 
-def _cells(name: str, table: DataFrame) -> DataFrame:
-    """One row for each value of a table: column, 128-bit hash of the value (null for none), and whether it is untidy text."""
-    def cell(column: str, kind: str) -> Column:
+def _cells(table: DataFrame, first: int) -> DataFrame:
+    """One row for each value of a table: column number from ``first``, 128-bit hash (null for none), and whether it is untidy text."""
+    def cell(number: int, column: str, kind: str) -> Column:
         value = F.col(f"`{column}`")
         text = value.startswith(" ") | value.endswith(" ") if kind == "string" else F.lit(False)
-        return F.struct(F.lit(column).alias("column_name"),
+        return F.struct(F.lit(number).alias("column"),
                         *[F.when(value.isNotNull(), F.xxhash64(F.lit(seed), value)).alias(part) for part, seed in (("a", 1), ("b", 2))],
-                        F.coalesce(text, F.lit(False)).alias("untidy"))
-    cells = F.array(*[cell(column, kind) for column, kind in table.dtypes])
-    return table.select(F.lit(name).alias("table_name"), F.inline(cells))
+                        F.coalesce(text, F.lit(False)).cast("int").alias("untidy"))
+    return table.select(F.inline(F.array(*[cell(first + i, *column) for i, column in enumerate(table.dtypes)])))
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -35,16 +34,16 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     one shuffle.  Columns of empty tables have zeros.
     """
     spark = next(iter(tables.values())).sparkSession
-    every = spark.createDataFrame([(name, column) for name, table in tables.items() for column in table.columns],
-                                  "table_name string, column_name string")
-    values = reduce(DataFrame.unionByName, [_cells(name, table) for name, table in tables.items()]).groupBy(
-        "table_name", "column_name", "a", "b").agg(F.count("*").alias("n"), F.count(F.when(F.col("untidy"), 1)).alias("untidy"))
+    names = [(name, column) for name, table in tables.items() for column in table.columns]
+    every = spark.createDataFrame([(i, *pair) for i, pair in enumerate(names)], "column int, table_name string, column_name string")
+    values = reduce(DataFrame.unionByName, [_cells(table, names.index((name, table.columns[0]))) for name, table in tables.items()])
+    values = values.groupBy("column", "a", "b").agg(F.count("*").alias("n"), F.sum("untidy").alias("untidy"))
     some = F.col("a").isNotNull()
-    counts = values.groupBy("table_name", "column_name").agg(
+    counts = values.groupBy("column").agg(
         F.sum("n").alias("row_count"), F.sum(F.when(~some, F.col("n"))).alias("null_rows"),
         F.count(F.when(some, 1)).alias("distinct_values"), F.max(F.when(some, F.col("n"))).alias("top_rows"),
         F.sum("untidy").alias("untidy_rows"))
-    return every.join(counts, ["table_name", "column_name"], "left").na.fill(0)
+    return every.join(counts, "column", "left").drop("column").na.fill(0)
 
 
 def profile_warehouse(spark: SparkSession, root: str) -> DataFrame:
