@@ -4,9 +4,9 @@ Addresses and numbers are found by their shape.  A word beside one can reveal it
 too: if most uses of the word in the whole corpus lie next to one protected
 entity, a reader who sees the word can guess the entity.  Entities are the values
 themselves and, of mail addresses, the person and the domain, which recur in
-different addresses.  Corpus counts measure disclosure as pointwise mutual
-information over the entity's own information content; words above a threshold
-are treated like the value itself, wherever they occur.
+different addresses.  Corpus counts give the probability of the entity given the
+word; words that leave a reader no more than a stated number of bits to guess are
+treated like the value itself, wherever they occur.
 """
 
 from __future__ import annotations
@@ -24,10 +24,12 @@ PATTERNS = {
     "card": r"[0-9](?:[ -]?[0-9]){12,}+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-KINDS = (*PATTERNS, "term")
 REACH = 60
 #: Uses away from the entity that are added to those seen, so that few uses tell less than many.
-UNSEEN = 0.5
+UNSEEN = 1
+#: Words that are sought in all texts at once.
+BLOCK_WORDS = 50_000
+_PLACES = "array<struct<start:long,end:long>>"
 
 
 def _digits(value: Column) -> Column:
@@ -86,51 +88,79 @@ def _entities(span: Column) -> Column:
 
 
 def _beside(text: Column, span: Column) -> Column:
-    """Whole words within ``REACH`` characters of a span, in lower case."""
-    def side(start: Column, end: Column, cut: Column) -> Column:
-        part = F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
-        return F.split(F.lower(F.regexp_replace(part, cut, F.lit(""))), r"[^\p{L}]+")
-    before = F.greatest(span.start - REACH, F.lit(0))
-    words = F.concat(side(before, span.start, F.when(before > 0, r"^\p{L}++").otherwise("^$")),
-                     side(span.end, span.end + REACH, F.when(span.end + REACH < F.length(text), r"(?<!\p{L})\p{L}++$").otherwise("^$")))
-    return F.filter(words, lambda word: word != "")
+    """Whole words within ``REACH`` characters of a span: lower-case value, start and end."""
+    def within(part: Column, start: Column) -> Column:
+        return F.transform(matches(part, r"\p{L}+"), lambda m: F.struct(
+            F.lower(m.value).alias("term"), (start + m.start).alias("start"), (start + m.end).alias("end")))
 
+    def cut(start: Column, length: int | Column, broken: str, partly: Column) -> Column:
+        part = F.substring(text, (start + 1).cast("int"), F.lit(length).cast("int"))
+        return F.when(partly, F.regexp_replace(part, broken, "")).otherwise(part)  # without a word that the edge breaks
+    first = F.greatest(span.start - REACH, F.lit(0))
+    before = cut(first, span.start - first, r"^\p{L}++", first > 0)
+    after = cut(span.end, REACH, r"(?<!\p{L})\p{L}++$", span.end + REACH < F.length(text))
+    return F.concat(within(before, span.start - F.length(before)), within(after, span.end))
 
-def find_personal_data(docs: DataFrame, least_disclosure: float = 0.9, id_col: str = "doc_id",
+
+def revealing_words(near: DataFrame, texts: DataFrame, most_bits: float) -> DataFrame:
+    """Words (term) that leave at most ``most_bits`` to guess one entity, and whether they are also used elsewhere.
+
+    ``near`` holds the entities and words beside each value, ``texts`` all texts.
+    """
+    together = near.select(F.explode("entities").alias("entity"), "beside.term").select(
+        "entity", F.explode("term").alias("term")).groupBy("entity", "term").agg(F.count("*").alias("together"))
+    # The entity that a word lies beside most often is the one it reveals.
+    most = together.groupBy("term").agg(F.max("together").alias("together"))
+    words = F.split(F.lower("_text"), r"[^\p{L}]+")
+    times = texts.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("times"))
+    bits = -F.log2(F.least("together", "times") / (F.col("times") + UNSEEN))
+    return most.join(times, "term").where((bits <= most_bits) & (F.col("term") != "")).select(
+        "term", (F.col("times") > F.col("together")).alias("elsewhere"))
+
+
+def _uses(texts: DataFrame, words: list[str]) -> DataFrame:
+    """Places of words in all texts that have any: (_row, places)."""
+    own = F.array_distinct(F.filter(F.split(F.lower("_text"), r"[^\p{L}]+"), lambda word: word.isin(words)))
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("_own", "|"), F.lit(r")(?!\p{L})"))
+    return texts.withColumn("_own", own).where(F.size("_own") > 0).select("_row", F.transform(
+        matches(F.col("_text"), pattern), lambda m: F.struct(m.start.alias("start"), m.end.alias("end"))).alias("places"))
+
+
+def find_personal_data(docs: DataFrame, most_bits: float = 1.0, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
     """Spans of personal data and of words that reveal it: (id, ``personal`` array of kind, start, end).
 
     A word that reveals an entity is of kind ``term`` wherever it occurs outside
-    other spans: its information about an entity that it lies beside is
-    ``least_disclosure`` of the entity's own or more (1 means that it surely
-    occurs nowhere else).  Words are counted in the whole corpus.  Null and empty
-    texts have no spans.
+    other spans: to a reader who knows the word, guessing the entity takes
+    ``most_bits`` more bits at most (1: at least half of the word's uses lie beside
+    it).  Words are counted in the whole corpus, and the rule does not depend on
+    its size.  Null and empty texts have no spans.
+
+    Texts are never shuffled.  Places beside a value are known from the first
+    pass; only words that are also used elsewhere are sought in all texts, in
+    blocks of ``BLOCK_WORDS``.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    keyed = docs.select(F.col(id_col), F.xxhash64(id_col, text_col).alias("_row"), text.alias("_text"))
+    row = F.struct(F.xxhash64(id_col, text_col).alias("a"), F.xxhash64(text_col, id_col, F.lit(1)).alias("b"))
+    keyed = docs.select(F.col(id_col), row.alias("_row"), text.alias("_text"))
     found = keyed.withColumn("_spans", personal_data(F.col("_text"))).withColumn("_near", F.transform(
-        "_spans", lambda s: F.struct(_entities(s).alias("entities"), _beside(F.col("_text"), s).alias("terms"))))
+        "_spans", lambda s: F.struct(_entities(s).alias("entities"), _beside(F.col("_text"), s).alias("beside"))))
     found = found.select(id_col, "_row", "_spans", "_near").checkpoint()
 
-    near = found.select(F.explode("_near").alias("near")).select(F.explode("near.entities").alias("entity"), "near.terms")
-    uses = near.groupBy("entity").agg(F.count("*").alias("uses"))
-    pairs = near.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term").agg(F.count("*").alias("together"))
-    words = F.split(F.lower("_text"), r"[^\p{L}]+")
-    counts = keyed.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("times")).checkpoint()
-    total = counts.agg(F.coalesce(F.sum("times"), F.lit(0))).first()[0] + 1
-    share = F.least("times", "together") / (F.col("times") + UNSEEN)
-    disclosed = 1 + F.log(share) / F.log(F.lit(float(total + 1)) / F.col("uses"))
-    reveals = (pairs.join(counts, "term").join(uses, "entity").where(disclosed >= least_disclosure)
-               .select("term").distinct().checkpoint())
-
-    own = (keyed.select("_row", F.explode(F.array_distinct(words)).alias("term")).join(reveals, "term")
-           .groupBy("_row").agg(F.array_join(F.collect_set("term"), "|").alias("_words")))
-    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.col("_words"), F.lit(r")(?!\p{L})"))
-    terms = keyed.join(own, "_row").select("_row", F.transform(matches(F.col("_text"), pattern), lambda m: F.struct(
-        F.lit("term").alias("kind"), m.start.alias("start"), m.end.alias("end"))).alias("_terms"))
-    terms = terms.groupBy("_row").agg(F.first("_terms").alias("_terms"))
+    near = found.select("_row", F.explode("_near").alias("near")).select("_row", "near.*")
+    reveals = revealing_words(near, keyed, most_bits).checkpoint()
+    places = near.select("_row", F.inline("beside")).join(reveals, "term").select(
+        "_row", F.array(F.struct("start", "end")).cast(_PLACES).alias("places"))
+    wide = reveals.where("elsewhere")
+    blocks = -(-wide.count() // BLOCK_WORDS)
+    for block in range(blocks):
+        words = wide.where(F.pmod(F.xxhash64("term"), F.lit(blocks)) == block).toArrow()["term"].to_pylist()
+        places = places.unionByName(_uses(keyed.select("_row", "_text"), words))
+    terms = places.groupBy("_row").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("places")))).alias("_terms"))
+
     known = F.transform("_spans", lambda s: F.struct(s.kind.alias("kind"), s.start.alias("start"), s.end.alias("end")))
-    outside = F.filter("_terms", lambda t: ~F.exists("_spans", lambda s: (s.start < t.end) & (t.start < s.end)))
+    outside = F.transform(F.filter("_terms", lambda t: ~F.exists("_spans", lambda s: (s.start < t.end) & (t.start < s.end))),
+                          lambda t: F.struct(F.lit("term").alias("kind"), t.start.alias("start"), t.end.alias("end")))
     return found.join(terms, "_row", "left").select(
         id_col, F.concat(known, F.coalesce(outside, F.array().cast("array<struct<kind:string,start:long,end:long>>")))
         .alias("personal"))
@@ -158,5 +188,5 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
     base = F.filter("personal", lambda s: s.kind != "term")
-    return found.select("doc_id", *[count(kind) for kind in KINDS], F.sha2(joined(base), 256).alias("base_sha256"),
-                        joined(F.col("personal")).alias("spans"))
+    return found.select("doc_id", *[count(kind) for kind in PATTERNS], F.sha2(joined(base), 256).alias("base_sha256"),
+                        joined(F.col("personal")).alias("spans"), count("term"))

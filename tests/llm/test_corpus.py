@@ -291,3 +291,22 @@ def test_empty_tables_give_empty_results(docs, spark):
                   leaks.find_leaks(none, items), sharding.shuffle_shards(none), privacy.find_personal_data(none),
                   language_model.score_documents(none, none)):
         assert frame.count() == 0
+
+
+def test_words_used_mostly_elsewhere_reveal_nothing_however_large_the_corpus(spark):
+    # Made-up people; "quorn" lies beside an address once in four uses, "zorblat" always.
+    rows = [(0, "quorn and zorblat at zed@mail.example today"), (1, "quorn here"), (2, "quorn there"), (3, "a quorn")]
+    fill = spark.range(10, 110).select("id", F.expr("repeat('and at today we met here there ', 8000)"))
+    frame = spark.createDataFrame(rows, "doc_id long, text string").union(fill)
+    marked = {r.doc_id: [s.start for s in r.personal if s.kind == "term"] for r in privacy.find_personal_data(frame).collect()}
+    assert marked[0] == [10] and not any(marked[i] for i in marked if i)
+
+
+def test_revealing_words_are_found_in_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(privacy, "BLOCK_WORDS", 1)
+    # Made-up people.
+    rows = [(0, "Xav Ypsil a@b.example"), (1, "Xav Ypsil a@b.example"), (2, "we know Xav, not Ypsil"), (None, None)]
+    found = {r.doc_id: [tuple(s) for s in r.personal] for r in privacy.find_personal_data(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[2] == [("term", 8, 11), ("term", 17, 22)] and found[None] == []
+    assert found[0] == [("email", 10, 21), ("term", 0, 3), ("term", 4, 9)]
