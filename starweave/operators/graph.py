@@ -4,37 +4,48 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.session import ensure_checkpoint_dir
 
 
+def _contracted(edges: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
+    """Merge every node into one nearby; returns the map (node, to) and the edges that are left.
+
+    Nodes are ranked at random, anew in each turn, and each goes to the first among
+    itself and its neighbours, and from there once more.  However the ids are
+    laid out, less than half of the nodes are expected to remain.
+    """
+    def ranked(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(turn), node).alias("rank"), F.col(node).alias("node"))
+    ends = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    first = ends.groupBy("a").agg(F.min(ranked("b")).alias("to")).select(
+        F.col("a").alias("node"), F.least("to", ranked("a")).node.alias("to")).checkpoint()
+    step = first.join(first.toDF("to", "further"), "to").select("node", F.col("further").alias("to")).checkpoint()
+    moved = edges.join(step.toDF("a", "to_a"), "a").join(step.toDF("b", "to_b"), "b").where("to_a <> to_b")
+    return step, moved.select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).distinct().checkpoint()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of the edges (a long, b long) with the smallest node it can reach.
 
-    Returns (node, component).  Each round maps every node to the smallest of
-    itself and its neighbours and replaces the ends of all edges by what they
-    map to, until no edge joins two different nodes; the maps are then chained.
-    Rounds grow with the logarithm of the longest path, and each is cut off
-    with a checkpoint.  Edges with a null end are ignored.
+    Returns (node, component).  Neighbours are merged until no edge is left, which
+    takes turns in proportion to the logarithm of the number of nodes, long chains
+    included; each is cut off with a checkpoint.  Edges with a null end are ignored.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     edges = edges.distinct().checkpoint()
     maps = []
     while not maps or not edges.isEmpty():
-        ends = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        step = ends.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("to"))
-        step = step.select("node", F.least("node", "to").alias("to")).checkpoint()
+        step, edges = _contracted(edges, len(maps))
         maps.append(step)
-        moved = (edges.join(step.toDF("a", "to_a"), "a").join(step.toDF("b", "to_b"), "b")
-                 .where("to_a <> to_b"))
-        edges = moved.select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b"))
-        edges = edges.distinct().checkpoint()
 
     def chain(first: DataFrame, then: DataFrame) -> DataFrame:
         return (first.join(then.toDF("to", "further"), "to", "left")
                 .select("node", F.coalesce("further", "to").alias("to")))
 
-    return reduce(chain, maps).toDF("node", "component")
+    merged = reduce(chain, maps)
+    names = merged.groupBy("to").agg(F.min("node").alias("component"))
+    return merged.join(names, "to").select("node", "component")
