@@ -14,7 +14,7 @@ number of elements in which they differ, so no link is lost.  Sets that pass
 form candidate groups.  Each group is compared exactly, once per distinct set,
 and only links that join its members are kept.
 Groups too large for one task are cut into blocks and compared block against
-block.
+block, and so are sets that share a popular signature.
 """
 
 from __future__ import annotations
@@ -38,6 +38,8 @@ FLUSH = 2_000_000
 TASK_ELEMENTS, LEAST = 1 << 20, 512
 #: Elements that more sets than this have are compared as matrix columns.
 COMMON = 64
+#: Signatures that one task sorts, and sets that it checks for one signature.
+TASK_SIGNATURES, CROWD = 1 << 21, 1 << 10
 #: Buckets in which a set's elements are counted.
 BUCKETS = 256
 _PAIR = "a long, b long"
@@ -249,6 +251,18 @@ def _compare(words: int, percent: int):
     return compare
 
 
+def _dealt_by_blocks(rows: DataFrame, group: str, member: str) -> DataFrame:
+    """Rows with large groups replaced by smaller ones in which every two members still meet."""
+    crowded = rows.groupBy(group).agg(F.count("*").alias("_n")).where(F.col("_n") > CROWD).select(
+        group, F.ceil(F.col("_n") / (CROWD // 2)).cast("int").alias("_blocks"))
+    dealt = (rows.join(crowded, group, "left").withColumn("_own", F.pmod(F.xxhash64(member), "_blocks").cast("int"))
+             .withColumn("_other", F.explode(F.when(F.col("_blocks").isNull(), F.array(F.lit(-1))).otherwise(
+                 F.sequence(F.lit(0), F.col("_blocks") - 1))))
+             .where("_blocks IS NULL OR _own <> _other"))
+    pair = F.xxhash64(group, F.least("_own", "_other"), F.greatest("_own", "_other"))
+    return dealt.select(F.when(F.col("_blocks").isNull(), F.col(group)).otherwise(pair).alias(group), member)
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """Group documents whose shingle sets link: 100 * intersection >= ``percent`` * union.
@@ -263,11 +277,17 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     profiles = rows.mapInArrow(_profiles(words), "_id long, n_shingles long, digest binary, buckets binary").checkpoint()
     distinct = profiles.where("_id IS NOT NULL AND digest IS NOT NULL").groupBy("digest").agg(
         F.min("_id").alias("first_id"), F.max("n_shingles").alias("n"), F.first("buckets").alias("buckets")).checkpoint()
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    # A set has fewer signatures than elements, but for very small ones.
+    most = distinct.agg(F.coalesce(F.sum(F.col("n") + 10), F.lit(0))).first()[0]
     meetings = (rows.mapInArrow(_signature_rows(words, percent), "key long, name long")
-                .repartition("key").mapInArrow(_meet, "meeting long, name long").distinct())
+                .repartition(max(cores, -(-most // TASK_SIGNATURES)), "key")
+                .mapInArrow(_meet, "meeting long, name long").distinct().checkpoint())
     name = F.conv(F.hex(F.substring("digest", 1, 8)), 16, -10).cast("long")
-    candidates = (meetings.join(distinct.withColumn("name", name), "name").select("meeting", "first_id", "n", "buckets")
-                  .repartition("meeting").mapInArrow(_near(percent), _PAIR))
+    met = _dealt_by_blocks(meetings, "meeting", "name").join(distinct.withColumn("name", name), "name")
+    candidates = (met.select("meeting", "first_id", "n", "buckets")
+                  .repartition(max(cores, -(-meetings.count() // (TASK_SIGNATURES >> 4))), "meeting")
+                  .mapInArrow(_near(percent), _PAIR))
     groups = connected_components(candidates)
 
     members = distinct.join(groups, distinct.first_id == groups.node).select(

@@ -310,3 +310,14 @@ def test_revealing_words_are_found_in_several_blocks(spark, monkeypatch):
         spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found[2] == [("term", 8, 11), ("term", 17, 22)] and found[None] == []
     assert found[0] == [("email", 10, 21), ("term", 0, 3), ("term", 4, 9)]
+
+
+def test_crowded_groups_are_split_without_losing_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "CROWD", 8)
+    rows = spark.range(60).selectExpr("id % 2 * 7 AS meeting", "id AS name").where("meeting = 0 OR name < 9")
+    dealt = collections.defaultdict(set)
+    for r in jaccard._dealt_by_blocks(rows, "meeting", "name").collect():
+        dealt[r.meeting].add(r.name)
+    together = {pair for own in dealt.values() for pair in itertools.combinations(sorted(own), 2)}
+    want = {pair for own in (range(0, 60, 2), range(1, 9, 2)) for pair in itertools.combinations(own, 2)}
+    assert together == want and max(map(len, dealt.values())) <= 20
