@@ -1,16 +1,19 @@
 """A class-based bigram language model over whole corpora.
 
 Words are grouped into classes by the exchange algorithm: each word moves to the
-class that makes the class bigrams most likely.  The model scores a word as the
-probability of its class after the previous word's class, times the word's share
-of its class, both smoothed.
-
-Words with at least ``1 / SYMBOLS`` of all tokens are clustered one by one, so
-there are at most ``SYMBOLS`` of them at any corpus size.  All other words are
-clustered by their last two bytes, so that a word's class never needs a lookup.
-Counts cover every word: those of frequent words travel to all tasks (at most
-``FREQUENT`` by the same argument), those of rare words meet the documents in a
-join.
+class that makes its neighbours most likely.  The model scores a word as the
+probability of its class after the word before it, times the word's share of its
+class, both smoothed.
+
+The neighbours that count are the nearest frequent words, those with ``1 / SYMBOLS``
+of all tokens or more; a context is the class of one and whether others lie
+between.  Frequent words, of which there are ``SYMBOLS`` at most at any corpus size,
+are exchanged in rounds.  After that a rare word's neighbours no longer change, so one exchange puts
+each of them, too, into its best class: Spark brings all uses of a word together
+and sums how well each class fits.
+
+Counts and classes of the commonest words travel to all tasks (``FREQUENT`` words at
+most); those of all others meet the documents in a join.
 """
 
 from __future__ import annotations
@@ -19,22 +22,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.llm.tokens import group_starts, text_bytes, word_endings, word_hashes
+from starweave.llm.tokens import group_starts, text_bytes, word_hashes
 
-SYMBOLS, FREQUENT = 10_000, 1_000_000
-ENDING = np.uint64(0xFFFF)
+SYMBOLS, FREQUENT = 20_000, 1_000_000
 #: The end of a text, as a word.
 END = np.uint64(0xE0D0000)
 FLUSH = 4_000_000
+#: Uses of rare words that one task brings together.
+TASK_USES = 1 << 22
 
 
 def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Word keys of all texts, each text followed by its end, and offsets; a key's low 16 bits are the word's ending."""
+    """Word keys of all texts, each text followed by its end, and offsets."""
     words, offsets = word_hashes(texts, lower=True)
-    words = (words & ~ENDING) | word_endings(texts)
     ends = np.cumsum(np.diff(offsets) + 1)
     out = np.full(len(words) + len(texts), END, dtype=np.uint64)
     inside = np.ones(len(out), dtype=bool)
@@ -43,16 +46,17 @@ def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return out, np.concatenate([[0], ends])
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _counted(values: Iterator[np.ndarray], names: list[str], split) -> Iterator[pa.RecordBatch]:
+    """Distinct values with their counts, combined over millions of them; ``split`` makes the columns."""
     held, size = [], 0
 
     def flush() -> pa.RecordBatch:
-        words, counts = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "n"])
+        found, counts = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([*map(pa.array, split(found)), pa.array(counts)], names=[*names, "n"])
 
-    for batch in batches:
-        held.append(tokens(text_bytes(batch["_text"]))[0])
-        size += len(held[-1])
+    for own in values:
+        held.append(own)
+        size += len(own)
         if size >= FLUSH:
             yield flush()
             held, size = [], 0
@@ -60,124 +64,182 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield flush()
 
 
-class Symbols:
-    """Clustering units: frequent words and, for the rest, endings; unit 0 stands for all other endings."""
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield from _counted((tokens(text_bytes(batch["_text"]))[0] for batch in batches), ["word"],
+                        lambda words: [words.view(np.int64)])
+
+
+class Lookup:
+    """Values of known words by key; others get a default."""
 
-    def __init__(self, words: np.ndarray, endings: np.ndarray):
-        self.words = np.sort(words)
-        self.endings = np.zeros(1 << 16, dtype=np.int64)
-        self.endings[endings] = len(words) + 1 + np.arange(len(endings))
-        self.count = len(words) + len(endings) + 1
+    def __init__(self, words: np.ndarray, values: np.ndarray, other):
+        order = np.argsort(words)
+        self.words, self.values, self.other = words[order], values[order], other
 
     def of(self, keys: np.ndarray) -> np.ndarray:
-        place = np.minimum(np.searchsorted(self.words, keys), max(0, len(self.words) - 1))
-        units = self.endings[(keys & ENDING).astype(np.int64)]
-        return np.where(self.words[place] == keys, place + 1, units) if len(self.words) else units
+        if not len(self.words):
+            return np.full(len(keys), self.other)
+        place = np.minimum(np.searchsorted(self.words, keys), len(self.words) - 1)
+        return np.where(self.words[place] == keys, self.values[place], self.other)
 
 
-def _count_pairs(symbols: Symbols):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+def _each(lookup: Lookup, keys: np.ndarray) -> np.ndarray:
+    words, place = np.unique(keys, return_inverse=True)
+    return lookup.of(words)[place]
 
-        def flush() -> pa.RecordBatch:
-            pairs, counts = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([
-                pa.array(pairs // symbols.count), pa.array(pairs % symbols.count), pa.array(counts)],
-                names=["before", "after", "n"])
 
-        for batch in batches:
-            keys, _ = tokens(text_bytes(batch["_text"]))
-            words, place = np.unique(keys, return_inverse=True)
-            units = symbols.of(words)[place]
-            before = np.concatenate([symbols.of(np.array([END])), units[:-1]])
-            held.append(before * symbols.count + units)
-            size += len(units)
-            if size >= FLUSH:
-                yield flush()
-                held, size = [], 0
-        if held:
-            yield flush()
+def _before(own: np.ndarray, end: int) -> np.ndarray:
+    """For each token the last frequent one before it, times two, plus one if others lie between.
 
+    ``own`` holds numbers of frequent words and -1 for others.  Before the first
+    token of a batch stands an end, as before every text.
+    """
+    at = np.arange(len(own))
+    last = np.append(-1, np.maximum.accumulate(np.where(own >= 0, at, -1))[:-1])
+    return np.where(last >= 0, own[last], max(0, end)) * 2 + (last != at - 1)
+
+
+def _count_pairs(units: Lookup):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count = len(units.words)
+
+        def pairs(batch: pa.RecordBatch) -> np.ndarray:
+            own = _each(units, tokens(text_bytes(batch["_text"]))[0])
+            return (_before(own, units.of(np.array([END]))[0]) * count + own)[own >= 0]
+        yield from _counted(map(pairs, batches), ["before", "after"], lambda found: [found // count, found % count])
     return run
 
 
-def _exchange(pairs: DataFrame, symbols: Symbols, classes: int, rounds: int) -> np.ndarray:
-    """The class of every unit: units move, half of them in each round, to the class that fits their neighbours best.
+def _exchange(pairs: DataFrame, units: int, classes: int, rounds: int) -> np.ndarray:
+    """The class of every frequent word: words move, half of them in each round, to the class that fits best.
 
-    Spark sums the pair counts by unit and neighbour's class; what returns to
-    the driver has units x classes cells at most, whatever the corpus.
+    Spark sums the pair counts by unit and neighbour's context; what returns to the
+    driver has 4 x units x classes cells at most, whatever the corpus.
     """
-    of = np.random.default_rng(3).integers(0, classes, symbols.count)
-    schema = "unit long, side int, class int, n long"
+    of = np.random.default_rng(3).integers(0, classes, units)
+    schema = "unit long, side int, context int, n long"
 
-    def by_class(labels: np.ndarray):
+    def by_context(labels: np.ndarray):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((symbols.count, 2, classes), dtype=np.int64)
+            total = np.zeros((units, 2, 2 * classes), dtype=np.int64)
             for batch in batches:
                 before, after, n = (batch[c].to_numpy() for c in ("before", "after", "n"))
-                np.add.at(total, (after, 0, labels[before]), n)
-                np.add.at(total, (before, 1, labels[after]), n)
-            unit, side, label = np.nonzero(total)
+                np.add.at(total, (after, 0, labels[before // 2] * 2 + before % 2), n)
+                np.add.at(total, (before // 2, 1, labels[after] * 2 + before % 2), n)
+            unit, side, context = np.nonzero(total)
             yield pa.RecordBatch.from_arrays([
-                pa.array(unit), pa.array(side, pa.int32()), pa.array(label, pa.int32()),
-                pa.array(total[unit, side, label])], names=["unit", "side", "class", "n"])
+                pa.array(unit), pa.array(side, pa.int32()), pa.array(context, pa.int32()),
+                pa.array(total[unit, side, context])], names=["unit", "side", "context", "n"])
         return run
 
-    for turn in range(rounds):
-        found = pairs.mapInArrow(by_class(of), schema).groupBy("unit", "side", "class").agg(F.sum("n").alias("n"))
+    for turn in range(rounds if units else 0):
+        found = pairs.mapInArrow(by_context(of), schema).groupBy("unit", "side", "context").agg(F.sum("n").alias("n"))
         rows = found.toArrow()
-        context = np.zeros((symbols.count, 2, classes))
-        context[tuple(rows[c].to_numpy() for c in ("unit", "side", "class"))] = rows["n"].to_numpy()
-        joint = np.zeros((classes, classes))
+        context = np.zeros((units, 2, 2 * classes))
+        context[tuple(rows[c].to_numpy() for c in ("unit", "side", "context"))] = rows["n"].to_numpy()
+        joint = np.zeros((2 * classes, classes))
         np.add.at(joint.T, of, context[:, 0])
-        joint = joint + 0.1
-        into = np.log(joint / joint.sum(0) / joint.sum(1)[:, None])
-        fit = context[:, 0] @ into + context[:, 1] @ into.T
-        best = fit.argmax(axis=1)
-        moves = (np.arange(symbols.count) % 2 == turn % 2) | (turn == 0)
+        best = (context[:, 0] @ _fit(joint) + context[:, 1] @ _turned(_fit(joint))).argmax(axis=1)
+        moves = (np.arange(units) % 2 == turn % 2) | (turn == 0)
         of = np.where(moves & (context.sum((1, 2)) > 0), best, of)
     return of
 
 
-def _score(symbols: Symbols, of: np.ndarray, words: np.ndarray, counts: np.ndarray, follow: np.ndarray,
-           emit: np.ndarray):
-    """Rows for documents, with sums over their frequent words, and for rare words, to be looked up.
+def _fit(joint: np.ndarray) -> np.ndarray:
+    """How much likelier each class (column) is after each context (row) than by chance, as a logarithm."""
+    joint = joint + 0.1
+    return np.log(joint * joint.sum() / joint.sum(0) / joint.sum(1)[:, None])
+
+
+def _turned(fit: np.ndarray) -> np.ndarray:
+    """The same for a class (column) before each context (row)."""
+    classes = fit.shape[1]
+    return fit.reshape(classes, 2, classes).transpose(2, 1, 0).reshape(2 * classes, classes)
+
 
-    ``follow``: log10 probabilities of a class (column) after another (row); ``emit``: log10 of what
+def _rare_uses(frequent: Lookup, classes: int):
+    """Uses of rare words (word, place): the contexts before and after, as one number."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        end = frequent.of(np.array([END]))[0]
+        for batch in batches:
+            keys, _ = tokens(text_bytes(batch["_text"]))
+            own = _each(frequent, keys)
+            places = (_before(own, end) * 2 * classes + _before(own[::-1], end)[::-1])[own < 0]
+            yield pa.RecordBatch.from_arrays([pa.array(keys[own < 0].view(np.int64)), pa.array(places, pa.int32())],
+                                             names=["word", "place"])
+    return run
+
+
+def _classify(fit: np.ndarray):
+    """The best class for each rare word, with its uses; rows without a word count a class after each context."""
+    (many, classes), turned = fit.shape, _turned(fit)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [(batch["word"].to_numpy(), batch["place"].to_numpy()) for batch in batches if batch.num_rows]
+        if not held:
+            return
+        words, places = (np.concatenate(column) for column in zip(*held))
+        order = np.argsort(words, kind="stable")
+        words, places = words[order], places[order]
+        first = group_starts(words)
+        counts = np.diff(np.append(first, len(words)))
+        label, follow = np.zeros(len(first), dtype=np.int64), np.zeros((many, classes), dtype=np.int64)
+        step, low = 1 << 17, 0
+        while low < len(first):  # whole words, about ``step`` uses at once
+            high = max(low + 1, int(np.searchsorted(first, first[low] + step)))
+            a, b = first[low], first[high] if high < len(first) else len(words)
+            gain = np.zeros((high - low, classes))
+            for start in range(a, b, step):
+                own = places[start:min(b, start + step)]
+                np.add.at(gain, np.searchsorted(first[low:high], np.arange(start, start + len(own)), "right") - 1,
+                          fit[own // many] + turned[own % many])
+            label[low:high] = gain.argmax(axis=1)
+            low = high
+        np.add.at(follow, (places // many, np.repeat(label, counts)), 1)
+        yield pa.RecordBatch.from_arrays([pa.array(words[first]), pa.array(label), pa.array(counts, pa.int64())],
+                                         names=["word", "class", "n"])
+        context, own = np.nonzero(follow)
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(own), pa.int64()), pa.array(context * classes + own),
+                                          pa.array(follow[context, own])], names=["word", "class", "n"])
+    return run
+
+
+def _score(frequent: Lookup, known: Lookup, counts: np.ndarray, labels: np.ndarray, follow: np.ndarray, emit: np.ndarray):
+    """Rows for documents, with sums over their known words, and for other words, to be looked up.
+
+    ``known`` gives a word's position in ``counts`` and ``labels``; ``follow``: log10
+    probabilities of a class (column) after a context (row); ``emit``: log10 of what
     the counts of a class's words are divided by.
     """
     logs = np.log10(counts + 1)
-    none = pa.array([None], pa.int64())
+    names = ["word", "_row", "_id", "n_tokens", "n_known", "logs", "model", "context", "times"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, offsets = tokens(text_bytes(batch["_text"]))
-            distinct, place = np.unique(keys, return_inverse=True)
-            found = np.minimum(np.searchsorted(words, distinct), max(0, len(words) - 1))
-            known = words[found] == distinct if len(words) else np.zeros(len(distinct), dtype=bool)
-            labels = of[symbols.of(distinct)][place]
-            before = np.concatenate([of[symbols.of(np.array([END]))], labels[:-1]])
-            log = np.where(known, logs[found], 0.0)[place] if len(words) else np.zeros(len(keys))
-            model = follow[before, labels] - emit[labels]
-            rows = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
-            rare = np.flatnonzero(~known[place])
-            pairs, times = np.unique(rows[rare] * len(distinct) + place[rare], return_counts=True)
-            first = offsets[:-1]
-            n = batch.num_rows
+            if not len(keys):
+                continue
+            before = _before(_each(frequent, keys), frequent.of(np.array([END]))[0])
+            at = _each(known, keys)
+            here = at >= 0
+            log, model = np.zeros(len(keys)), np.zeros(len(keys))
+            log[here] = logs[at[here]]
+            model[here] = follow[before[here], labels[at[here]]] - emit[labels[at[here]]]
+            first, n = offsets[:-1], batch.num_rows
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.arange(n) * 0x9E3779B1), batch["_row"], batch["_id"], pa.array(np.diff(offsets)),
-                pa.array(np.add.reduceat(known[place].astype(np.int64), first)), pa.array(np.add.reduceat(log, first)),
-                pa.array(np.add.reduceat(model, first)), pa.array(np.zeros(n, dtype=np.int64))],
-                names=["word", "_row", "_id", "n_tokens", "n_known", "logs", "model", "times"])
-            if len(pairs):
-                zero = pa.array(np.zeros(len(pairs)))
-                zeros = pa.array(np.zeros(len(pairs), dtype=np.int64))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(distinct[pairs % len(distinct)].view(np.int64)),
-                    batch["_row"].take(pa.array(pairs // len(distinct))),
-                    none.take(pa.array(np.zeros(len(pairs), dtype=np.int64))), zeros, zeros, zero, zero,
-                    pa.array(times)],
-                    names=["word", "_row", "_id", "n_tokens", "n_known", "logs", "model", "times"])
+                pa.array(np.add.reduceat(here.astype(np.int64), first)), pa.array(np.add.reduceat(log, first)),
+                pa.array(np.add.reduceat(model, first)), pa.nulls(n, pa.int32()), pa.array(np.zeros(n, dtype=np.int64))], names=names)
+            if here.all():
+                continue
+            rows = np.repeat(np.arange(n), np.diff(offsets))[~here]
+            words, place = np.unique(keys[~here], return_inverse=True)
+            uses, times = np.unique((rows * len(words) + place) * len(follow) + before[~here], return_counts=True)
+            zero, zeros = pa.array(np.zeros(len(uses))), pa.array(np.zeros(len(uses), dtype=np.int64))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(words[uses // len(follow) % len(words)].view(np.int64)),
+                batch["_row"].take(pa.array(uses // len(follow) // len(words))), pa.nulls(len(uses), batch["_id"].type),
+                zeros, zeros, zero, zero, pa.array(uses % len(follow), pa.int32()), pa.array(times)], names=names)
 
     return run
 
@@ -199,56 +261,66 @@ def score_documents(docs: DataFrame, training: DataFrame, classes: int = 48, rou
     vocabulary = (rows(training).mapInArrow(_count_words, "word long, n long")
                   .groupBy("word").agg(F.sum("n").alias("n")).checkpoint())
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    ending = F.col("word").bitwiseAND(int(ENDING))
-    single = F.col("n") * SYMBOLS >= total
-    units = vocabulary.where(single).select("word").toArrow()["word"].to_numpy()
-    endings = (vocabulary.where(~single).groupBy(ending.alias("ending")).agg(F.sum("n").alias("n"))
-               .where(F.col("n") * SYMBOLS >= total).toArrow()["ending"].to_numpy())
-    symbols = Symbols(units.view(np.uint64), endings)
-    pairs = (rows(training).mapInArrow(_count_pairs(symbols), "before long, after long, n long")
+    single = (F.col("n") * SYMBOLS >= total) | (F.col("word") == int(END))
+    top = vocabulary.where(single).toArrow()
+    symbols, uses = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
+    pairs = (rows(training).mapInArrow(_count_pairs(Lookup(symbols, np.arange(len(symbols)), -1)), "before long, after long, n long")
              .groupBy("before", "after").agg(F.sum("n").alias("n")).checkpoint())
-    of = _exchange(pairs, symbols, classes, rounds)
+    of = _exchange(pairs, len(symbols), classes, rounds)
+    frequent = Lookup(symbols, of, -1)
 
     def class_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        joint = np.zeros((classes, classes), dtype=np.int64)
+        joint = np.zeros((2 * classes, classes), dtype=np.int64)
         for batch in batches:
-            np.add.at(joint, (of[batch["before"].to_numpy()], of[batch["after"].to_numpy()]), batch["n"].to_numpy())
+            before = batch["before"].to_numpy()
+            np.add.at(joint, (of[before // 2] * 2 + before % 2, of[batch["after"].to_numpy()]), batch["n"].to_numpy())
         before, after = np.nonzero(joint)
         yield pa.RecordBatch.from_arrays([pa.array(before), pa.array(after), pa.array(joint[before, after])],
                                          names=["before", "after", "n"])
 
-    def class_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes = np.zeros(classes, dtype=np.int64)
-        for batch in batches:
-            np.add.at(sizes, of[symbols.of(batch["word"].to_numpy().view(np.uint64))], 1)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(classes)), pa.array(sizes)], names=["class", "n"])
-
-    joint, sizes = np.zeros((classes, classes)), np.zeros(classes)
+    joint = np.zeros((2 * classes, classes))
     for row in (pairs.mapInArrow(class_pairs, "before long, after long, n long")
                 .groupBy("before", "after").agg(F.sum("n").alias("n")).collect()):
         joint[row.before, row.after] = row.n
-    for row in (vocabulary.select("word").mapInArrow(class_words, "class long, n long")
-                .groupBy("class").agg(F.sum("n").alias("n")).collect()):
-        sizes[row["class"]] = row.n
-    share = (joint.sum(0) + 1) / (joint.sum() + classes)
-    follow = np.log10((joint + 5 * share) / (joint.sum(1, keepdims=True) + 5))
-    emit = np.log10(joint.sum(0) + sizes + 1)
-
-    known = vocabulary.where(F.col("n") * FREQUENT >= total).toArrow()
-    words, counts = known["word"].to_numpy().view(np.uint64), known["n"].to_numpy()
-    order = np.argsort(words)
+
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, -(-(total - int(uses.sum())) // TASK_USES))
+    found = (rows(training).mapInArrow(_rare_uses(frequent, classes), "word long, place int").repartition(tasks, "word")
+             .mapInArrow(_classify(_fit(joint)), "word long, class long, n long").checkpoint())
+    rare = found.where("word IS NOT NULL")
+
+    # Uses of each class after each context, and different words in each class, frequent and rare ones.
+    after, sizes = joint.copy(), np.bincount(of, minlength=classes).astype(float)
+    for row in found.where("word IS NULL").groupBy("class").agg(F.sum("n").alias("n")).collect():
+        after[row["class"] // classes, row["class"] % classes] += row.n
+    for row in rare.groupBy("class").count().collect():
+        sizes[row["class"]] += row["count"]
+    share = (after.sum(0) + 1) / (after.sum() + classes)
+    follow = np.log10((after + 5 * share) / (after.sum(1, keepdims=True) + 5))
+    emit = np.log10(after.sum(0) + sizes + 1)
+    #: A word not seen in training may belong to any class.
+    unseen = np.log10((10 ** (follow - emit)).sum(1))
+
+    common = rare.where(F.col("n") * FREQUENT >= total).toArrow()
+    known = np.concatenate([symbols, common["word"].to_numpy().view(np.uint64)])
+    counts, labels = np.concatenate([uses, common["n"].to_numpy()]), np.concatenate([of, common["class"].to_numpy()])
     kind = docs.schema[id_col].dataType.simpleString()
     scored = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("binary").alias("_text"),
                          F.xxhash64(id_col, text_col).alias("_row")).mapInArrow(
-        _score(symbols, of, words[order], counts[order], follow, emit),
-        f"word long, _row long, _id {kind}, n_tokens long, n_known long, logs double, model double, times long")
-    rare = vocabulary.where(F.col("n") * FREQUENT < total)
-    looked = scored.join(rare, "word", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+        _score(frequent, Lookup(known, np.arange(len(known)), -1), counts, labels, follow, emit),
+        f"word long, _row long, _id {kind}, n_tokens long, n_known long, logs double, model double, context int, times long")
+
+    def listed(values: np.ndarray, place: Column) -> Column:
+        return F.get(F.array(*map(F.lit, values.reshape(-1).tolist())), place.cast("int"))
+    looked = scored.join(rare.where(F.col("n") * FREQUENT < total), "word", "left")
+    seen = F.col("n").isNotNull()
+    model = F.when(seen, listed(follow - emit, F.col("context") * classes + F.col("class"))).otherwise(
+        listed(unseen, F.col("context")))
     sums = looked.groupBy("_row").agg(
         F.max("_id").alias(id_col), F.sum(F.when(F.col("n_tokens") > 0, 1).otherwise(0)).alias("copies"),
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("logs") + F.col("times") * F.log10(F.col("n") + 1)).alias("logs"), F.sum("model").alias("model"))
+        F.sum("n_tokens").alias("n_tokens"), F.sum(F.col("n_known") + F.when(seen, F.col("times")).otherwise(0)).alias("n_known"),
+        F.sum(F.col("logs") + F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("logs"),
+        F.sum(F.col("model") + F.coalesce(F.col("times") * model, F.lit(0.0))).alias("model"))
     each = sums.select(id_col, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))),
                        *[(F.col(c) / F.col("copies")).alias(c) for c in ("n_tokens", "n_known", "logs", "model")])
     return each.select(

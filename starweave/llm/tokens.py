@@ -85,18 +85,6 @@ def word_hashes(texts: list[bytes], lower: bool = False) -> tuple[np.ndarray, np
     return np.concatenate(hashes), np.cumsum(np.concatenate(counts))
 
 
-def word_endings(texts: list[bytes]) -> np.ndarray:
-    """The last two bytes of every word of all texts as a number, A-Z as a-z; a one-byte word counts from zero."""
-    out = [np.zeros(0, dtype=np.uint64)]
-    for part in _chunks(texts):
-        data = np.frombuffer(b" " + b"\n".join(part).lower() + b" ", dtype=np.uint8)
-        ends = np.flatnonzero(~_SPACE[data[:-1]] & _SPACE[data[1:]])
-        before = data[ends - 1].astype(np.uint64)
-        before[_SPACE[data[ends - 1]]] = 0
-        out.append(before << _U(8) | data[ends])
-    return np.concatenate(out)
-
-
 def window_hashes(words: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Start and hash of every window of ``width`` words that lies within one text."""
     last = np.repeat(offsets[1:], np.diff(offsets))

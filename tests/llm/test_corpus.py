@@ -321,3 +321,31 @@ def test_crowded_groups_are_split_without_losing_pairs(spark, monkeypatch):
     together = {pair for own in dealt.values() for pair in itertools.combinations(sorted(own), 2)}
     want = {pair for own in (range(0, 60, 2), range(1, 9, 2)) for pair in itertools.combinations(own, 2)}
     assert together == want and max(map(len, dealt.values())) <= 20
+
+
+def test_rare_words_join_the_class_of_their_neighbours(spark, monkeypatch):
+    # Two topics whose words look alike; most words are too rare to be exchanged in rounds.
+    monkeypatch.setattr(language_model, "SYMBOLS", 200)
+    monkeypatch.setattr(language_model, "FREQUENT", 1000)
+    draw = random.Random(12)
+    names = draw.sample(range(10**6), 1620)
+    topics = [[str(n) for n in names[k::2]] for k in range(2)]
+    rows = [(i, " ".join(draw.choice(topics[i % 2][:10] if draw.random() < 0.4 else topics[i % 2][10:]) for _ in range(60)))
+            for i in range(900)]
+    frame = spark.createDataFrame([*rows, rows[5], (None, "a"), (None, None)], "doc_id long, text string").repartition(4)
+    scores = language_model.score_documents(frame, frame.where("doc_id % 5 > 0"), classes=4).collect()
+    unseen = [r for r in scores if r.doc_id is not None and r.doc_id % 5 == 0]
+    assert len(scores) == 903 and sum(r.doc_id == 5 for r in scores) == 2
+    # Knowing the topic is worth most of a factor of two for each word.
+    assert sum(r.score - r.base_score for r in unseen) > 0.8 * math.log10(2) * 60 * len(unseen)
+    untaught = language_model.score_documents(frame, frame.limit(0), classes=4).collect()
+    assert all(r.n_known == 0 and r.score is not None for r in untaught) and len(untaught) == 903
+
+
+def test_probabilities_of_all_words_add_up_to_one(spark):
+    draw = random.Random(13)
+    frame = spark.createDataFrame([(i, " ".join(draw.choices("abcdefgh", k=9))) for i in range(50)], "doc_id long, text string")
+    one = spark.createDataFrame([(i, text) for i, text in enumerate([*"abcdefgh", "new", ""])], frame.schema)
+    scores = {r.doc_id: r for r in language_model.score_documents(one, frame, classes=3).collect()}
+    # After each first word stands an end, so only the sum over texts of one word and an end is known to be below one.
+    assert 0 < sum(10 ** r.score for r in scores.values()) <= 1
