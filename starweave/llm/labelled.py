@@ -26,6 +26,19 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELLED
         "text", "quality", "toxic", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(100)).alias("draw"))
 
 
+def labelled_domains(docs: DataFrame, labels: DataFrame, domain_col: str, most: int = MAX_LABELLED) -> DataFrame:
+    """Domain and text statistics (``domain``, ``s``) of about ``most`` labelled documents at most, chosen by a hash of their id.
+
+    Of repeated labels of one id the first in order counts; rows without an id or domain are left out.
+    """
+    labels = labels.where(F.col("doc_id").isNotNull() & F.col(domain_col).isNotNull()).groupBy("doc_id").agg(
+        F.min(domain_col).alias("domain"))
+    total = max(1, labels.count())
+    drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(total)) < most)
+    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select(
+        "domain", text_statistics(F.col("text"), [], False).alias("s")).checkpoint()
+
+
 def flagged_words(sample: DataFrame) -> list[str]:
     """Words that mark toxic documents: in a tenth of them or more, and almost only there."""
     total = sample.agg(F.coalesce(F.sum("toxic"), F.lit(0))).first()[0]

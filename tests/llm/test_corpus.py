@@ -207,7 +207,7 @@ def test_clean_text_stays_however_little_unwanted_text_there_is(spark):
 def test_small_probabilities_count_in_full(spark):
     rows = [([0.98, 0.02, 0.0], 5000), ([0.976, 0.024, 0.0], 5000), ([0.2, 0.8, 0.0], 500)]
     found = spark.createDataFrame(rows, "domains array<double>, n_words int")
-    rates = mixing.with_rates(found, {"good": 0.97, "poor": 0.03, "toxic": 0.0}).collect()
+    rates = mixing.with_rates(found, {"good": 0.97, "poor": 0.03, "toxic": 0.0}, "good").collect()
     used = [sum(r.rate * r.n_words * r.domains[k] for r in rates) for k in range(2)]
     good = sum(words * shares[0] for shares, words in rows)
     assert used[0] == pytest.approx(good, rel=0.02) and used[1] == pytest.approx(good * 3 / 97, rel=0.05)
@@ -349,3 +349,32 @@ def test_probabilities_of_all_words_add_up_to_one(spark):
     scores = {r.doc_id: r for r in language_model.score_documents(one, frame, classes=3).collect()}
     # After each first word stands an end, so only the sum over texts of one word and an end is known to be below one.
     assert 0 < sum(10 ** r.score for r in scores.values()) <= 1
+
+
+def test_three_sources_meet_their_weights(spark):
+    draw, rows, labels = random.Random(14), [], []
+    styles = {"news": str, "code": lambda w: w + "##", "shouts": lambda w: w.upper() + "!"}
+    for i in range(900):
+        source = draw.choices([*styles, None], [6, 3, 1, 0.2])[0]
+        plain = draw.random() < 0.1  # some documents of every source look like news
+        words = [f"{draw.choice('abcdefgh')}{draw.randrange(900)}" for _ in range(draw.randint(20, 90))]
+        rows.append((i, " ".join(words if plain or not source else map(styles[source], words))))
+        labels.append((i if i else None, source))
+    docs = spark.createDataFrame([*rows, (None, None), (3, "")], "doc_id long, text string").checkpoint()
+    table = spark.createDataFrame([*labels, labels[7], (8, "other")], "doc_id long, source string")
+    targets = {"news": 0.2, "code": 0.5, "shouts": 0.3}
+    found = mixing.with_domains(docs, table, domains=tuple(targets), domain_col="source").checkpoint()
+    rated = mixing.with_rates(found, targets).collect()
+    total = sum(r.n_words for r in rated)
+    for k, share in enumerate(targets.values()):
+        words = sum(r.rate * r.n_words * r.domains[k] for r in rated)
+        assert words == pytest.approx(share * total, rel=0.02) == rated[0].expected_words[k]
+        assert rated[0].target_words[k] == pytest.approx(share * total)
+    assert mixing.mix_documents(docs, table, targets, "source").columns == docs.columns
+
+
+def test_a_target_that_clean_text_exceeds_is_reported_and_not_moved(spark):
+    rows = [([0.7, 0.15, 0.15], 9900, "clean"), ([0.0, 0.0, 1.0], 100, "toxic")]
+    rated = {r.name: r for r in mixing.with_rates(spark.createDataFrame(rows, "domains array<double>, n_words int, name string")).collect()}
+    assert rated["clean"].rate >= 1 and rated["toxic"].rate < 0.1
+    assert rated["clean"].expected_words[1] > 10 * rated["clean"].target_words[1]
