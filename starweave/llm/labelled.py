@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from starweave.llm.statistics import text_statistics, words
 
 MAX_LABELLED = 20_000
-MAX_FLAGGED = 50
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELLED) -> DataFrame:
@@ -40,12 +39,15 @@ def labelled_domains(docs: DataFrame, labels: DataFrame, domain_col: str, most:
 
 
 def flagged_words(sample: DataFrame) -> list[str]:
-    """Words that mark toxic documents: in a tenth of them or more, and almost only there."""
+    """Words that mark toxic documents: in a tenth of them or more, and almost only there.
+
+    There are at most ten times as many as a toxic document has different words on average.
+    """
     total = sample.agg(F.coalesce(F.sum("toxic"), F.lit(0))).first()[0]
     each = sample.select("toxic", F.explode(F.array_distinct(words(F.lower("text")))).alias("word"))
     found = (each.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
              .where((F.col("toxic") >= 5) & (F.col("toxic") * 10 >= total) & (F.col("toxic") >= F.col("n") * 0.9))
-             .orderBy(F.desc("toxic"), "word").limit(MAX_FLAGGED))
+             .orderBy(F.desc("toxic"), "word"))
     return [row.word for row in found.collect()]
 
 

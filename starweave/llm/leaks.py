@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 
 from starweave.llm.tokens import text_bytes, window_hashes, word_hashes
 
-#: Items with fewer words match word for word only.
-LEAST_WORDS = 8
 RUN_WORDS = (3, 2, 1)
 BLOCK_ITEMS = 20_000
 #: Words of whole texts that are searched at once.
@@ -37,7 +35,7 @@ class ItemIndex:
         self.ids = ids
         self.words, self.offsets = word_hashes(texts, lower=True)
         sizes = np.diff(self.offsets)
-        self.allowed = np.where(sizes < LEAST_WORDS, 0, sizes * (100 - percent) // 100)
+        self.allowed = sizes * (100 - percent) // 100
         self.reach = sizes + self.allowed
         self.least = np.zeros(len(sizes), dtype=np.int64)
         self.tables = []
@@ -132,8 +130,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, percent: int = 80, id_col: str
 
     Returns (document id, item id, ``near_word``, ``edits``), one row for each
     document and item at its best place; none is missed.  A to Z count as lower
-    case.  Items with fewer than 8 words match word for word only, so a very short
-    item matches every text that has its words.  Null and empty texts match nothing.
+    case.  Items so short that less than one edit is allowed match word for word.
+    Null and empty texts match nothing.
     """
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("binary").alias("_text"))
     kind = rows.schema["_id"].dataType.simpleString()

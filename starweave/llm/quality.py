@@ -79,14 +79,15 @@ def _best_condition(rows: DataFrame, cuts: dict[str, list[float]]) -> tuple[Cond
     return best
 
 
-def learn_rules(docs: DataFrame, labels: DataFrame, most_labelled: int = MAX_LABELLED, most_rules: int = 8,
-                most_conditions: int = 3, least_precision: float = 0.95) -> RuleList:
+def learn_rules(docs: DataFrame, labels: DataFrame, most_labelled: int = MAX_LABELLED,
+                least_precision: float = 0.95) -> RuleList:
     """Learn rules that reject documents like those labelled as of low quality or toxic.
 
     At most ``most_labelled`` labelled documents (about) are used; two thirds grow
     the rules, one third prunes and tests them.  A rule is kept if at least
     ``least_precision`` of what it covers in either part is bad, so doubtful
-    documents stay.  Without labels of both kinds there are no rules.
+    documents stay; learning ends with the first that is not.  Without labels of both
+    kinds there are no rules.
     """
     stats, flagged = labelled_statistics(docs, labels, most_labelled)
     s = F.col("s")
@@ -96,12 +97,12 @@ def learn_rules(docs: DataFrame, labels: DataFrame, most_labelled: int = MAX_LAB
     found = rows.groupBy("bad").agg(*[F.percentile_approx(name, STEPS, 1000).alias(name) for name in MEASURES]).collect()
     cuts = {name: sorted({0.0, *(v for row in found for v in row[name])}) for name in MEASURES}
     rules: list[list[Condition]] = []
-    while len(rules) < most_rules and len(found) == 2:
+    while len(found) == 2:
         left = rows.where(RuleList(rules, flagged).accepts(s))
         rule: list[Condition] = []
-        while len(rule) < most_conditions:
+        while True:
             step = _best_condition(left.where(F.col("grow") & covers(rule, s)), cuts)
-            if step is None:
+            if step is None or step[0] in rule:
                 break
             rule.append(step[0])
             if not step[2]:
@@ -126,9 +127,9 @@ def judged(docs: DataFrame, rules: RuleList, text_col: str = "text") -> Column:
     """Statistics of a text with ``base_failed`` and ``kept``, as one struct."""
     def judge(s: Column) -> Column:
         failed = (s.n_words < LEAST_WORDS) | (100 * s.n_repeat_words > MOST_REPEATED * s.n_words)
-        return F.struct(*[s[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                                                  "n_flagged")],
-                        failed.alias("base_failed"), (~failed & rules.accepts(s)).alias("kept"))
+        counts = [s[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+        return F.struct(*counts, failed.alias("base_failed"), (~failed & rules.accepts(s)).alias("kept"),
+                        s.n_flagged.alias("n_flagged"))
     return bind(text_statistics(docs[text_col], rules.flagged), judge)
 
 

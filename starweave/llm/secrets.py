@@ -69,7 +69,10 @@ def find_secrets(docs: DataFrame, vocabulary: str | None = None, most_chars_per_
     token of ``vocabulary``, a tiktoken rank file (by default the byte-level one
     in the folder that TOKENIZER_DIR names).  Null and empty texts have none.
     """
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not vocabulary and not folder:
+        raise ValueError("pass a tiktoken rank file, or set TOKENIZER_DIR to the folder with byte_bpe_50k.tiktoken")
+    path = vocabulary or os.path.join(folder, "byte_bpe_50k.tiktoken")
     with open(path, "rb") as file:
         ranks = file.read()
 

@@ -127,7 +127,7 @@ def test_every_item_is_found_with_a_fifth_of_its_words_edited(spark):
     rows = []
     for i, item in enumerate(items):
         own, words = item.split(), draw.choices(vocabulary, k=100)
-        for place in draw.sample(range(len(own)), len(own) // 5 if len(own) >= 8 else 0):
+        for place in draw.sample(range(len(own)), len(own) // 5):
             own[place] = draw.choice(["edited", ""])
         rows.append((i, " ".join([*words[:50], *own, *words[50:]])))
     frame = spark.createDataFrame(rows, "doc_id long, text string")
@@ -378,3 +378,12 @@ def test_a_target_that_clean_text_exceeds_is_reported_and_not_moved(spark):
     rated = {r.name: r for r in mixing.with_rates(spark.createDataFrame(rows, "domains array<double>, n_words int, name string")).collect()}
     assert rated["clean"].rate >= 1 and rated["toxic"].rate < 0.1
     assert rated["clean"].expected_words[1] > 10 * rated["clean"].target_words[1]
+
+
+def test_a_row_that_makes_up_a_third_of_all_is_scattered(spark):
+    rows = spark.range(600).selectExpr("if(id % 3 = 0, null, id) AS doc_id", "if(id % 3 = 0, 'copy', concat('text ', id)) AS text")
+    placed = sharding.shuffle_shards(rows, bucket_bytes=3000).collect()
+    copies = collections.Counter(r.shard for r in placed if r.text == "copy")
+    assert len(placed) == 600 and copies.total() == 200 and set(copies) == set(range(8)) and max(copies.values()) <= 50
+    assert [tuple(r) for r in sharding.shuffle_shards(rows.repartition(7), bucket_bytes=3000).orderBy("shard", "slot").collect()] == sorted(
+        map(tuple, placed), key=lambda r: r[-2:])
