@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starweave.session import ensure_checkpoint_dir
+from starweave.session import stage
 
 
 def _contracted(edges: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
@@ -21,10 +21,12 @@ def _contracted(edges: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
         return F.struct(F.xxhash64(F.lit(turn), node).alias("rank"), F.col(node).alias("node"))
     ends = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     first = ends.groupBy("a").agg(F.min(ranked("b")).alias("to")).select(
-        F.col("a").alias("node"), F.least("to", ranked("a")).node.alias("to")).checkpoint()
-    step = first.join(first.toDF("to", "further"), "to").select("node", F.col("further").alias("to")).checkpoint()
+        F.col("a").alias("node"), F.least("to", ranked("a")).node.alias("to"))
+    first = stage(first, "first")
+    step = stage(first.join(first.toDF("to", "further"), "to").select("node", F.col("further").alias("to")), "step")
     moved = edges.join(step.toDF("a", "to_a"), "a").join(step.toDF("b", "to_b"), "b").where("to_a <> to_b")
-    return step, moved.select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).distinct().checkpoint()
+    left = moved.select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).distinct()
+    return step, stage(left, "edges")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -32,11 +34,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Returns (node, component).  Neighbours are merged until no edge is left, which
     takes turns in proportion to the logarithm of the number of nodes, long chains
-    included; each is cut off with a checkpoint.  Edges with a null end are ignored.
+    included; each is saved before the next.  Edges with a null end are ignored.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    edges = edges.distinct().checkpoint()
+    edges = stage(edges.distinct(), "edges")
     maps = []
     while not maps or not edges.isEmpty():
         step, edges = _contracted(edges, len(maps))

@@ -15,7 +15,8 @@ from starweave.operators.merge import apply_scd2, upsert
 from starweave.operators.numbering import distinct_with_counts
 from starweave.plans.audits import line_audit_counts, line_checks, split_checked_lines
 from starweave.plans.facts import shift_facts
-from starweave.sources.lake import has_data_files, stage, write_partitioned
+from starweave.session import stage
+from starweave.sources.lake import has_data_files, write_partitioned
 from starweave.sources.versions import last_version, read_table, replace_parts
 from starweave.sources.warehouse import Warehouse
 

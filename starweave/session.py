@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -59,6 +59,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{shared_work_dir(spark)}/checkpoints")
 
 
+def stage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` to a fresh folder in the shared work area and read it back.
+
+    Cuts lineage and fixes the rows before anything the plan reads is replaced.
+    Unlike a checkpoint, the result carries no conditions that the optimizer has
+    inferred from its plan; in loops these would multiply.
+    """
+    path = fresh_work_path(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 
 
