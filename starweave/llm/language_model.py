@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.llm.tokens import group_starts, text_bytes, word_hashes
+from starweave.llm.tokens import group_starts, mix, text_bytes, word_hashes
 
 SYMBOLS, FREQUENT = 20_000, 1_000_000
 #: The end of a text, as a word.
@@ -33,6 +33,8 @@ END = np.uint64(0xE0D0000)
 FLUSH = 4_000_000
 #: Uses of rare words that one task brings together.
 TASK_USES = 1 << 22
+#: Uses whose fit with every class is held at once.
+STEP = 1 << 14
 
 
 def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -158,49 +160,63 @@ def _turned(fit: np.ndarray) -> np.ndarray:
 
 
 def _rare_uses(frequent: Lookup, classes: int):
-    """Uses of rare words (word, place): the contexts before and after, as one number."""
+    """Uses of rare words (word, place, n): the contexts before and after, as one number, with how often they occur."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = frequent.of(np.array([END]))[0]
+        end, held, size = frequent.of(np.array([END]))[0], [], 0
+
+        def flush() -> pa.RecordBatch:
+            words, places = (np.concatenate(column) for column in zip(*held))
+            _, at, counts = np.unique(mix(words) + places.astype(np.uint64), return_index=True, return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(words[at].view(np.int64)), pa.array(places[at], pa.int32()),
+                                               pa.array(counts, pa.int32())], names=["word", "place", "n"])
+
         for batch in batches:
             keys, _ = tokens(text_bytes(batch["_text"]))
             own = _each(frequent, keys)
             places = (_before(own, end) * 2 * classes + _before(own[::-1], end)[::-1])[own < 0]
-            yield pa.RecordBatch.from_arrays([pa.array(keys[own < 0].view(np.int64)), pa.array(places, pa.int32())],
-                                             names=["word", "place"])
+            held.append((keys[own < 0], places))
+            size += len(places)
+            if size >= FLUSH:
+                yield flush()
+                held, size = [], 0
+        if held:
+            yield flush()
     return run
 
 
 def _classify(fit: np.ndarray):
     """The best class for each rare word, with its uses; rows without a word count a class after each context."""
-    (many, classes), turned = fit.shape, _turned(fit)
+    many, classes = fit.shape
+    before, after = fit.astype(np.float32), _turned(fit).astype(np.float32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [(batch["word"].to_numpy(), batch["place"].to_numpy()) for batch in batches if batch.num_rows]
+        held = [[batch[c].to_numpy() for c in ("word", "place", "n")] for batch in batches if batch.num_rows]
         if not held:
             return
-        words, places = (np.concatenate(column) for column in zip(*held))
+        words, places, uses = (np.concatenate(column) for column in zip(*held))
         order = np.argsort(words, kind="stable")
-        words, places = words[order], places[order]
+        words, places, uses = words[order], places[order], uses[order]
         first = group_starts(words)
-        counts = np.diff(np.append(first, len(words)))
-        label, follow = np.zeros(len(first), dtype=np.int64), np.zeros((many, classes), dtype=np.int64)
-        step, low = 1 << 17, 0
-        while low < len(first):  # whole words, about ``step`` uses at once
-            high = max(low + 1, int(np.searchsorted(first, first[low] + step)))
-            a, b = first[low], first[high] if high < len(first) else len(words)
-            gain = np.zeros((high - low, classes))
-            for start in range(a, b, step):
-                own = places[start:min(b, start + step)]
-                np.add.at(gain, np.searchsorted(first[low:high], np.arange(start, start + len(own)), "right") - 1,
-                          fit[own // many] + turned[own % many])
-            label[low:high] = gain.argmax(axis=1)
+        ends = np.append(first[1:], len(words))
+        label, low = np.zeros(len(first), dtype=np.int64), 0
+        while low < len(first):  # some thousands of uses at once
+            high = max(low + 1, int(np.searchsorted(ends, first[low] + STEP, "right")))
+            own, times, starts = places[first[low]:ends[high - 1]], uses[first[low]:ends[high - 1]], first[low:high] - first[low]
+            if len(own) > STEP:  # one word: add up its uses in the same place
+                sums = np.bincount(own, weights=times, minlength=many * many)
+                own = np.flatnonzero(sums)
+                times = sums[own]
+            gain = before[own // many]
+            gain += after[own % many]
+            gain *= times[:, None].astype(np.float32)
+            label[low:high] = np.add.reduceat(gain, starts, axis=0).argmax(axis=1)
             low = high
-        np.add.at(follow, (places // many, np.repeat(label, counts)), 1)
-        yield pa.RecordBatch.from_arrays([pa.array(words[first]), pa.array(label), pa.array(counts, pa.int64())],
+        follow = np.bincount(places // many * classes + np.repeat(label, ends - first), weights=uses, minlength=many * classes)
+        counts = np.add.reduceat(uses.astype(np.int64), first)
+        yield pa.RecordBatch.from_arrays([pa.array(words[first]), pa.array(label), pa.array(counts)], names=["word", "class", "n"])
+        own = np.flatnonzero(follow)
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(own), pa.int64()), pa.array(own), pa.array(follow[own].astype(np.int64))],
                                          names=["word", "class", "n"])
-        context, own = np.nonzero(follow)
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(own), pa.int64()), pa.array(context * classes + own),
-                                          pa.array(follow[context, own])], names=["word", "class", "n"])
     return run
 
 
@@ -285,7 +301,7 @@ def score_documents(docs: DataFrame, training: DataFrame, classes: int = 48, rou
 
     cores = docs.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, -(-(total - int(uses.sum())) // TASK_USES))
-    found = (rows(training).mapInArrow(_rare_uses(frequent, classes), "word long, place int").repartition(tasks, "word")
+    found = (rows(training).mapInArrow(_rare_uses(frequent, classes), "word long, place int, n int").repartition(tasks, "word")
              .mapInArrow(_classify(_fit(joint)), "word long, class long, n long").checkpoint())
     rare = found.where("word IS NOT NULL")
 
