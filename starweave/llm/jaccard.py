@@ -30,7 +30,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.llm.tokens import group_starts, mix, text_bytes, window_hashes, word_hashes
+from starweave.llm.tokens import group_starts, mix, small_batches, text_bytes, window_hashes, word_hashes
 from starweave.operators.graph import connected_components
 
 FLUSH = 2_000_000
@@ -100,7 +100,7 @@ def bucket_counts(elements: np.ndarray) -> np.ndarray:
 
 def _profiles(words: int):
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = shingle_sets(text_bytes(batch["_text"]), words)
             yield pa.RecordBatch.from_arrays([
                 batch["_id"], pa.array([len(s) for s in sets], pa.int64()),
@@ -124,7 +124,7 @@ def _signature_rows(words: int, percent: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scheme, keys, held = PartEnum(percent), {}, 0
-        for batch in batches:
+        for batch in small_batches(batches):
             batch = batch.filter(pa.compute.is_valid(batch["_id"]))
             for elements in shingle_sets(text_bytes(batch["_text"]), words):
                 if len(elements) and (name := _name(_digest(elements))) not in keys:

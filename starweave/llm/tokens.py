@@ -102,6 +102,13 @@ def text_bytes(column: pa.ChunkedArray | pa.Array) -> list[bytes]:
     return [x or b"" for x in column.to_pylist()]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, for work whose memory is many times that of the texts."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def group_starts(sorted_values: np.ndarray) -> np.ndarray:
     """Index of the first element of every run of equal values."""
     if not len(sorted_values):
