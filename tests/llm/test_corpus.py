@@ -44,7 +44,11 @@ def texts_of(frame):
     return {r.doc_id: (r.text or "") for r in frame.select("doc_id", "text").collect()}
 
 
-def test_repeated_passages_match_a_plain_version(docs):
+@pytest.mark.parametrize("block_bytes, direct", [(passages.BLOCK_BYTES, 4096), (4000, 4096), (4000, 3)])
+def test_repeated_passages_match_a_plain_version(docs, monkeypatch, block_bytes, direct):
+    """In one block, in many, and with windows that travel in two steps."""
+    monkeypatch.setattr(passages, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(passages, "DIRECT_RANGES", direct)
     texts = {i: text.encode().split() for i, text in texts_of(docs).items()}
     first = {}
     for i in sorted(texts):
@@ -61,6 +65,15 @@ def test_repeated_passages_match_a_plain_version(docs):
         assert sum(s.end - s.start for s in row.removed) == len(gone)
 
 
+def test_rows_without_an_id_spread_over_blocks_and_count_as_last(spark, monkeypatch):
+    monkeypatch.setattr(passages, "BLOCK_BYTES", 1000)
+    monkeypatch.setattr(passages, "DIRECT_RANGES", 2)
+    shared = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, f"{shared} n{i}") for i in range(20)] + [(-5, f"a {shared}"), (-5, f"b {shared}"), (7, shared)]
+    found = passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_removed) for r in found) == [(-5, 0)] * 2 + [(0, 60)] * 20 + [(7, 60)]
+
+
 @pytest.mark.parametrize("words, percent", [(3, 90), (5, 90), (3, 60)])
 def test_components_match_all_pairs(docs, words, percent):
     sets = {}
