@@ -40,8 +40,8 @@ TASK_ELEMENTS, LEAST = 1 << 20, 512
 COMMON = 64
 #: Signatures that one task sorts, and sets that it checks for one signature.
 TASK_SIGNATURES, CROWD = 1 << 21, 1 << 10
-#: Buckets in which a set's elements are counted.
-BUCKETS = 256
+#: Least number of buckets in which a set's elements are counted, and most elements that a bucket has on average.
+BUCKETS, FILLED = 256, 8
 _PAIR = "a long, b long"
 
 
@@ -94,8 +94,24 @@ def _digest(elements: np.ndarray) -> bytes:
 
 
 def bucket_counts(elements: np.ndarray) -> np.ndarray:
-    """How many elements fall into each bucket, at most 255."""
-    return np.minimum(np.bincount((elements >> np.uint64(56)).astype(np.int64), minlength=BUCKETS), 255).astype(np.uint8)
+    """How many elements fall into each bucket, at most 255.
+
+    Large sets have more buckets, each time twice as many: in full buckets the counts of
+    unrelated sets are too much alike to tell them apart.
+    """
+    bits = (BUCKETS - 1).bit_length()
+    while len(elements) > FILLED << bits:
+        bits += 1
+    places = (elements >> np.uint64(64 - bits)).astype(np.int64)
+    return np.minimum(np.bincount(places, minlength=1 << bits), 255).astype(np.uint8)
+
+
+def same_buckets(counts: list[bytes]) -> np.ndarray:
+    """Bucket counts of several sets, one a row, added up to the number of buckets that the smallest has."""
+    width = min(map(len, counts))
+    if all(len(c) == width for c in counts):
+        return np.frombuffer(b"".join(counts), dtype=np.uint8).reshape(-1, width)
+    return np.stack([np.frombuffer(c, dtype=np.uint8).reshape(width, -1).sum(axis=1, dtype=np.int32) for c in counts])
 
 
 def _profiles(words: int):
@@ -170,7 +186,7 @@ def near_pairs(sizes: np.ndarray, buckets: np.ndarray, percent: int) -> list[tup
         reached = [hub]
         while reached and len(left):
             one = reached.pop()
-            differ = np.abs(buckets[left].astype(np.int16) - buckets[one]).sum(axis=1, dtype=np.int64)
+            differ = np.abs(buckets[left].astype(np.int32) - buckets[one]).sum(axis=1, dtype=np.int64)
             near = differ * (100 + percent) <= (sizes[left] + sizes[one]) * (100 - percent)
             pairs += [(hub, other) for other in left[near].tolist()]
             reached += left[near].tolist()
@@ -186,11 +202,11 @@ def _near(percent: int):
             return
         table = pa.Table.from_batches(held)
         meetings, names, sizes = (table[c].to_numpy() for c in ("meeting", "first_id", "n"))
-        buckets = np.frombuffer(b"".join(table["buckets"].to_pylist()), dtype=np.uint8).reshape(-1, BUCKETS)
+        buckets = table["buckets"].to_pylist()
         order = np.argsort(meetings, kind="stable")
         first = group_starts(meetings[order])
         found = {(int(names[own[i]]), int(names[own[j]])) for own in np.split(order, first[1:])
-                 for i, j in near_pairs(sizes[own], buckets[own], percent)}
+                 for i, j in near_pairs(sizes[own], same_buckets([buckets[i] for i in own]), percent)}
         yield pa.RecordBatch.from_arrays([pa.array([p[0] for p in found], pa.int64()),
                                           pa.array([p[1] for p in found], pa.int64())], names=["a", "b"])
 
@@ -279,14 +295,15 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
         F.min("_id").alias("first_id"), F.max("n_shingles").alias("n"), F.first("buckets").alias("buckets")).checkpoint()
     cores = docs.sparkSession.sparkContext.defaultParallelism
     # A set has fewer signatures than elements, but for very small ones.
-    most = distinct.agg(F.coalesce(F.sum(F.col("n") + 10), F.lit(0))).first()[0]
+    most, counted = distinct.agg(F.coalesce(F.sum(F.col("n") + 10), F.lit(0)), F.coalesce(
+        F.sum(F.col("n") * F.length("buckets")) / F.sum("n"), F.lit(0.0))).first()
     meetings = (rows.mapInArrow(_signature_rows(words, percent), "key long, name long")
                 .repartition(max(cores, -(-most // TASK_SIGNATURES)), "key")
                 .mapInArrow(_meet, "meeting long, name long").distinct().checkpoint())
     name = F.conv(F.hex(F.substring("digest", 1, 8)), 16, -10).cast("long")
     met = _dealt_by_blocks(meetings, "meeting", "name").join(distinct.withColumn("name", name), "name")
     candidates = (met.select("meeting", "first_id", "n", "buckets")
-                  .repartition(max(cores, -(-meetings.count() // (TASK_SIGNATURES >> 4))), "meeting")
+                  .repartition(max(cores, int(meetings.count() * max(1, counted / BUCKETS) / (TASK_SIGNATURES >> 4)) + 1), "meeting")
                   .mapInArrow(_near(percent), _PAIR))
     groups = connected_components(candidates)
 

@@ -7,6 +7,7 @@ import math
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -400,3 +401,12 @@ def test_a_row_that_makes_up_a_third_of_all_is_scattered(spark):
     assert len(placed) == 600 and copies.total() == 200 and set(copies) == set(range(8)) and max(copies.values()) <= 50
     assert [tuple(r) for r in sharding.shuffle_shards(rows.repartition(7), bucket_bytes=3000).orderBy("shard", "slot").collect()] == sorted(
         map(tuple, placed), key=lambda r: r[-2:])
+
+
+def test_large_unrelated_sets_are_told_apart_by_their_bucket_counts():
+    draw = np.random.default_rng(5)
+    sets = [draw.integers(0, 1 << 64, size, dtype=np.uint64) for size in (8000, 8300, 12000, 16000, 16500)]
+    near = np.concatenate([sets[1][:8000], sets[0][:300]])
+    sizes = np.array([len(s) for s in [*sets, near]])
+    counts = jaccard.same_buckets([jaccard.bucket_counts(s).tobytes() for s in [*sets, near]])
+    assert jaccard.near_pairs(sizes, counts, 80) == [(1, 5)]
