@@ -60,7 +60,7 @@ def customer_identities(spark: SparkSession, root: str) -> DataFrame:
 
 
 class Repair(NamedTuple):
-    """Old rows with what they become: ``old`` and ``new`` are structs of all columns; ``added`` are further rows."""
+    """Old rows, perhaps repeated, with what they become: ``old`` and ``new`` are structs of all columns; ``added`` are further rows."""
 
     rows: DataFrame
     added: DataFrame | None = None
@@ -78,7 +78,7 @@ REPAIRED = ("dim_customer", "dim_date", "dim_reseller", "dim_product_category",
 
 def _replaced(df: DataFrame, values: dict[str, Column]) -> Repair:
     new = [(values[c].cast(df.schema[c].dataType) if c in values else F.col(c)).alias(c) for c in df.columns]
-    return Repair(df.distinct().select(F.struct(*df.columns).alias("old"), F.struct(*new).alias("new")))
+    return Repair(df.select(F.struct(*df.columns).alias("old"), F.struct(*new).alias("new")))
 
 
 def repair_date_keys(fact: DataFrame, dates: dict[str, str]) -> Repair:
@@ -130,7 +130,7 @@ def repair_tables(spark: SparkSession, tables: dict[str, DataFrame], target: str
             added = repair.added.count()
             rows = rows.unionByName(repair.added)
         rows.distinct().write.parquet(path)
-        corrected = repair.rows.where(~F.col("old").eqNullSafe(F.col("new"))).count()
+        corrected = repair.rows.where(~F.col("old").eqNullSafe(F.col("new"))).select("old.*").distinct().count()
         report.append((name, table.count(), spark.read.parquet(path).count(), corrected, added))
     return spark.createDataFrame(report, "table_name string, rows_before long, rows_after long, rows_corrected long, days_added long")
 

@@ -65,3 +65,9 @@ def test_calendar_and_date_keys_are_mended(spark):
     fact = spark.createDataFrame([(1, day), (20240101, day), (5, None)], "DateKey int, Date date")
     fixed = R.repair_date_keys(fact, {"DateKey": "Date"}).rows.select("new.*").distinct()
     assert sorted(r.DateKey for r in fixed.collect()) == [5, 20240101]
+
+
+def test_facts_are_not_shuffled_before_their_correction(spark):
+    fact = spark.createDataFrame([(1, dt.date(2024, 1, 1))] * 2, "DateKey int, Date date")
+    rows = R.repair_date_keys(fact, {"DateKey": "Date"}).rows
+    assert "Aggregate" not in rows._jdf.queryExecution().optimizedPlan().toString()
