@@ -22,8 +22,8 @@ def product_pairs(sales: DataFrame, product: DataFrame, min_share: float = 0.001
     """Pairs of products that at least ``min_share`` of all orders hold together, with support and lift.
 
     Only products that are frequent by themselves can form a frequent pair.
-    There are at most (products per order) / ``min_share`` of them, so orders are
-    cut down to these before pairs are formed.
+    There are at most (products per order) / ``min_share`` of them, few enough for
+    every task to hold, so orders are cut down to these before pairs are formed.
     """
     ensure_checkpoint_dir(sales.sparkSession)
     number = F.upper(F.trim("SalesOrderNumber"))
@@ -35,9 +35,11 @@ def product_pairs(sales: DataFrame, product: DataFrame, min_share: float = 0.001
     n = orders.count()
     least = Decimal(str(min_share)) * n
     single = (orders.select(F.explode("products").alias("product")).groupBy("product")
-              .agg(F.count("*").alias("orders")).where(F.col("orders") >= F.lit(least)))
-    frequent = single.agg(F.collect_set("product")).scalar()
-    together = (orders.select(F.array_intersect("products", frequent).alias("products"))
+              .agg(F.count("*").alias("orders")).where(F.col("orders") >= F.lit(least)).checkpoint())
+    together = (orders.withColumn("number", F.monotonically_increasing_id())
+                .select("number", F.explode("products").alias("product"))
+                .join(F.broadcast(single.select("product")), "product")
+                .groupBy("number").agg(F.sort_array(F.collect_list("product")).alias("products"))
                 .select("products", F.posexplode("products").alias("place", "product_a"))
                 .select("product_a", F.explode(F.expr("slice(products, place + 2, size(products))")).alias("product_b"))
                 .groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together"))

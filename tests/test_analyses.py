@@ -46,3 +46,12 @@ def test_days_without_shifts_are_missing(spark):
         AverageTimePerIssue int, ServiceGrade double, Date date""")
     got = A.shift_issues(rows).collect()
     assert {r.issue for r in got} == {"missing"} and len(got) == 10
+
+
+def test_pairs_join_orders_with_frequent_products_instead_of_searching_a_list(spark):
+    sales = spark.createDataFrame([(f"SO{i}", key) for i in range(4) for key in (1, 2, 3 + i)],
+                                  "SalesOrderNumber string, ProductKey long")
+    product = spark.createDataFrame([(i, f"P{i}") for i in range(1, 8)], "ProductKey long, ProductAlternateKey string")
+    pairs = A.product_pairs(sales, product, 0.5)
+    assert "array_intersect" not in pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r.product_a, r.product_b, r.orders_together, r.support, r.lift) for r in pairs.collect()] == [("P1", "P2", 4, 1.0, 1.0)]
