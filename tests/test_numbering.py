@@ -68,3 +68,16 @@ def test_tune_for_input(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
         spark.conf.set("spark.sql.files.maxPartitionBytes", str(128 * 2 ** 20))
+
+
+def test_only_repeated_rows_are_grouped(spark):
+    from starweave.operators.numbering import count_copies, split_repeated
+    rows = [(1, "a"), (1, "a"), (None, "a"), (None, "a"), (None, "a"), (1, None), (2, "b")]
+    df = spark.createDataFrame(rows, "k long, s string")
+    once, others = split_repeated(df)
+    assert sorted(map(str, once.collect())) == sorted(map(str, df.where("k = 2 OR s IS NULL").collect()))
+    assert others.count() == 5
+    counted = {(r.k, r.s): r.copies for r in count_copies(df).collect()}
+    assert counted == {(1, "a"): 2, (None, "a"): 3, (1, None): 1, (2, "b"): 1}
+    once, others = split_repeated(df, most=1)
+    assert once is None and others.count() == 7
