@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.operators.merge import apply_scd2, upsert
-from starweave.operators.numbering import distinct_with_counts
+from starweave.operators.numbering import count_copies
 from starweave.plans.audits import line_audit_counts, line_checks, split_checked_lines
 from starweave.plans.facts import shift_facts
 from starweave.session import stage
@@ -23,7 +23,7 @@ from starweave.sources.warehouse import Warehouse
 
 def write_deduplicated(spark: SparkSession, root: str, out_path: str) -> int:
     """Write one row per distinct order line with its number of copies; returns rows written."""
-    dedup = stage(distinct_with_counts(Warehouse(spark, root).fact_reseller_sales, "copies"), "dedupe")
+    dedup = stage(count_copies(Warehouse(spark, root).fact_reseller_sales, "copies"), "dedupe")
     dedup.write.mode("errorifexists").parquet(out_path)
     return dedup.count()
 
