@@ -81,3 +81,24 @@ def test_only_repeated_rows_are_grouped(spark):
     assert counted == {(1, "a"): 2, (None, "a"): 3, (1, None): 1, (2, "b"): 1}
     once, others = split_repeated(df, most=1)
     assert once is None and others.count() == 7
+
+
+def test_numbering_shuffles_only_columns_that_are_kept(spark, tmp_path):
+    import re
+    spark.range(10).select("id", F.lit("x").alias("dropped"), F.lit("y").alias("kept")).write.parquet(f"{tmp_path}/t")
+    numbered = number_by_hash(spark.read.parquet(f"{tmp_path}/t"), ["id", "dropped"], "key").select("key", "kept")
+    plan = numbered._jdf.queryExecution().optimizedPlan().toString()
+    window = re.search(r"Window .*\n\W*(Project \[[^\n]*)", plan).group(1)
+    assert "kept" in window and "dropped" not in window
+
+
+def test_shuffle_partitions_follow_the_rows_in_memory(spark, sf001):
+    from starweave.session import ensure_partitions, input_bytes, row_bytes
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        table = [f"{sf001}/fact_reseller_sales.parquet"]
+        assert row_bytes(spark, table) > 10 * input_bytes(spark, table)
+        assert ensure_partitions(spark, 1000 * 2 ** 28) == 1000
+        assert ensure_partitions(spark, 1) == 1000
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
