@@ -126,3 +126,14 @@ def test_json_lines_that_do_not_fit_are_set_aside(spark, scratch):
     result = read_json_lines(spark, scratch + "/j", "id int, name string")
     assert [tuple(r) for r in result.accepted.collect()] == [(1, "a")]
     assert result.quarantined.count() == 2
+
+
+def test_records_are_counted_in_one_pass_over_the_files(spark, scratch):
+    # The text is made up for this test: a bad number, a missing and a surplus field, an empty field, a quoted comma.
+    spark.createDataFrame([(line,) for line in ("id,text", "1,a", "x,b", "3", "4,c,d", ",e", '6,"f,g"')], "value string") \
+         .coalesce(1).write.text(scratch + "/t")
+    result = read_delimited(spark, scratch + "/t", "id int, text string")
+    assert result.counts()._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1
+    assert [tuple(r) for r in result.counts().collect()] == [(6, 3, 3)]
+    assert {r.raw: r.reason for r in result.quarantined.collect()} == {
+        "x,b": "bad id", "3": "expected 2 fields, found 1", "4,c,d": "expected 2 fields, found 3"}
