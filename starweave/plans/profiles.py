profile_warehouse: unpivot values without an array for each row

Symptom: Turning the columns of wide tables into one row for each value took most of the CPU time.
Evidence: The generated method for the 27 columns of the sales had 8,392 bytes, and Java interprets methods of more than 8,000. Over the small input the query took 1,420 CPU seconds a GB (JVM 1,154).
Fix: UNPIVOT takes the values one by one in place of an array that is built and taken apart again, which leaves a method of 4,638 bytes.
Effect: at 1 GB of input CPU 2274 -> 743 s, shuffle 1.27 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 193 -> 43 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 12881 -> 2945 s, shuffle 6.93 -> 6.93 GB, spill 0.00 -> 0.00 GB, read 5.98 -> 5.98 GB, longest task 254 -> 55 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 2155 -> 684 s, shuffle 1.27 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 175 -> 36 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -13,15 +13,27 @@ from starweave.sources.warehouse import WAREHOUSE_TABLES, Warehouse
 PROFILED = (*WAREHOUSE_TABLES, "fact_internet_sales", "fact_call_center")
 
 
+CELL = ("column", "a", "b", "untidy")
+
+
 def _cells(table: DataFrame, first: int) -> DataFrame:
-    """One row for each value of a table: column number from ``first``, 128-bit hash (null for none), and whether it is untidy text."""
-    def cell(number: int, column: str, kind: str) -> Column:
+    """One row for each value of a table: column number from ``first``, 128-bit hash (null for none), and whether it is untidy text.
+
+    UNPIVOT takes a row's values one by one.  An array of them all makes the generated method
+    of a wide table longer than the 8,000 bytes that Java compiles.
+    """
+    def cell(i: int, column: str, kind: str) -> list[Column]:
         value = F.col(f"`{column}`")
         text = value.startswith(" ") | value.endswith(" ") if kind == "string" else F.lit(False)
-        return F.struct(F.lit(number).alias("column"),
-                        *[F.when(value.isNotNull(), F.xxhash64(F.lit(seed), value)).alias(part) for part, seed in (("a", 1), ("b", 2))],
-                        F.coalesce(text, F.lit(False)).cast("int").alias("untidy"))
-    return table.select(F.inline(F.array(*[cell(first + i, *column) for i, column in enumerate(table.dtypes)])))
+        hashes = [F.when(value.isNotNull(), F.xxhash64(F.lit(seed), value)) for seed in (1, 2)]
+        parts = (F.lit(first + i), *hashes, F.coalesce(text, F.lit(False)).cast("int"))
+        return [part.alias(f"{name}_{i}") for name, part in zip(CELL, parts)]
+
+    wide = table.select(*[part for i, column in enumerate(table.dtypes) for part in cell(i, *column)])
+    names, cells = ", ".join(CELL), ", ".join(
+        "(" + ", ".join(f"{name}_{i}" for name in CELL) + ")" for i in range(len(table.columns)))
+    return table.sparkSession.sql(
+        f"SELECT {names} FROM {{wide}} UNPIVOT INCLUDE NULLS (({names}) FOR cell IN ({cells}))", wide=wide)
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from starweave.plans import profiles, stock
+from starweave.sources.warehouse import Warehouse
 from tests.oracle import assert_same, duck
 
 
@@ -49,3 +50,14 @@ def test_profiles_count_exactly(spark):
         assert got["t", name] == (300, 300 - values.total(), len(values), max(values.values(), default=0), untidy)
         assert got["empty", name] == (0,) * 5
     assert len(got) == 8
+
+
+def test_wide_tables_are_profiled_by_compiled_code(spark, sf0001):
+    """Java leaves methods of more than 8,000 bytes to its interpreter, which takes several times as long."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        cells = profiles._cells(Warehouse(spark, sf0001).fact_reseller_sales, 0)
+        parts = cells._jdf.queryExecution().debug().codegenToSeq()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert parts.size() and max(parts.apply(i)._3().maxMethodCodeSize() for i in range(parts.size())) <= 8000
